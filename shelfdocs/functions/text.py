@@ -40,7 +40,7 @@ def title_line(text: Column) -> Column:
 def label_value(text: Column, label: str) -> Column:
     """Text after ``Label:`` on the first line starting with it, trimmed; else NULL."""
     pattern = rf"(?md)^{re.escape(label)}:([^\n]*)"
-    found = F.regexp_extract(text, _lit(pattern), 1)
+    found = F.regexp_extract(text, pattern, 1)
     has = F.regexp_like(text, _lit(pattern))
     return F.when(has, strip_ws(found))
 
@@ -50,7 +50,7 @@ def section_text(text: Column, title: str) -> Column:
     line, each trimmed and joined by single spaces; NULL when absent or empty."""
     pattern = (rf"(?mdU)^{_HS}*{re.escape(title)}{_HS}*(?:\n|$)"
                rf"((?:[^\n]*\S[^\n]*(?:\n|$))*)")
-    body = F.regexp_extract(text, _lit(pattern), 1)
+    body = F.regexp_extract(text, pattern, 1)
     lines = F.filter(F.transform(F.split(body, "\n"), lambda x: strip_ws(x)), lambda x: x != "")
     joined = F.array_join(lines, " ")
     has = F.regexp_like(text, _lit(pattern))
@@ -66,7 +66,7 @@ def store_number_of(value: Column) -> Column:
 def after_first(value: Column, sep: str) -> Column:
     """Text after the first occurrence of ``sep``; NULL when it does not occur."""
     pattern = rf"(?s){re.escape(sep)}(.*)$"
-    return F.when(F.locate(sep, value) > 0, F.regexp_extract(value, _lit(pattern), 1))
+    return F.when(F.locate(sep, value) > 0, F.regexp_extract(value, pattern, 1))
 
 
 def store_location_of(value: Column) -> Column:
@@ -82,14 +82,14 @@ def first_word(value: Column) -> Column:
 def first_line_starting(text: Column, prefix: str) -> Column:
     """The first line that starts with ``prefix`` (without its line end); NULL if none."""
     pattern = rf"(?md)^({re.escape(prefix)}[^\n]*)"
-    return F.when(F.regexp_like(text, _lit(pattern)), F.regexp_extract(text, _lit(pattern), 1))
+    return F.when(F.regexp_like(text, _lit(pattern)), F.regexp_extract(text, pattern, 1))
 
 
 # Inspection findings: a line ``Finding <n> -- [<severity>]`` opens a block; its
 # description runs over the following non-blank lines until a blank line, a
 # ``Corrective:`` line or the next finding; an optional ``Corrective:`` line follows.
 _FINDING_BLOCK = (
-    rf"(?md)^{_HS}*Finding{_HS}+\d+{_HS}+--{_HS}+\[([^\]\n]*)\]{_HS}*(?:\n|$)"
+    rf"(?mdU)^{_HS}*Finding{_HS}+\d+{_HS}+--{_HS}+\[([^\]\n]*)\]{_HS}*(?:\n|$)"
     rf"((?:(?!{_HS}*Finding{_HS}+\d+{_HS}+--{_HS}+\[)(?!{_HS}*Corrective:)[^\n]*\S[^\n]*(?:\n|$))*)"
     rf"(?:{_HS}*(Corrective:)([^\n]*))?"
 )
@@ -110,7 +110,7 @@ def inspection_finding_arrays(text: Column) -> tuple[Column, Column, Column]:
 
 
 # Planogram findings: lines ``<n>. [<status>] <description>``.
-_PLANOGRAM_LINE = rf"(?md)^{_HS}*\d+\.{_HS}+\[([^\]\n]*)\]([^\n]*)$"
+_PLANOGRAM_LINE = rf"(?mdU)^{_HS}*\d+\.{_HS}+\[([^\]\n]*)\]([^\n]*)$"
 
 
 def planogram_finding_arrays(text: Column) -> tuple[Column, Column]:
@@ -126,7 +126,7 @@ _DOLLARS = r"\$[0-9,]+(?:\.[0-9]{2})?"
 
 
 def first_dollar_amount(text: Column) -> Column:
-    return F.when(F.regexp_like(text, _lit(_DOLLARS)), F.regexp_extract(text, _lit(_DOLLARS), 0))
+    return F.when(F.regexp_like(text, _lit(_DOLLARS)), F.regexp_extract(text, _DOLLARS, 0))
 
 
 # Search text is tokenised into maximal runs of Unicode letters and digits.

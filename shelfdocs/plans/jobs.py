@@ -7,13 +7,21 @@ checkpoints) write under a fresh folder beneath ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import datetime as _dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfdocs.operators import metrics, structured
-from shelfdocs.plans import reports
+from shelfdocs.operators import catalog, classify, extract, metrics, structured
+from shelfdocs.plans import findings_from_text, reports
+from shelfdocs.sources import staged as staged_src
 from shelfdocs.sources.tables import Tables
 
 
+def run_time() -> _dt.datetime:
+    """One as-of time per run, stamped on every row the run writes."""
+    return _dt.datetime.now().replace(microsecond=0)
+
+
 def _structured(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return structured.structured_tables(Tables(spark, root).doc_extract_raw)
 
@@ -123,3 +131,79 @@ def extraction_score_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 def quarantine_bad_extractions_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.quarantine_bad_extractions(Tables(spark, root).doc_extract_raw)
+
+
+# -- stage, manifest and catalog ---------------------------------------------------
+
+def scan_library_job(spark: SparkSession, root: str) -> DataFrame:
+    return staged_src.scan_library(Tables(spark, root).staged_files)
+
+
+def document_text_job(spark: SparkSession, root: str) -> DataFrame:
+    return staged_src.document_text(Tables(spark, root).staged_files)
+
+
+def chunk_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    return staged_src.chunk_documents(staged_src.document_text(Tables(spark, root).staged_files))
+
+
+def file_manifest_job(spark: SparkSession, root: str) -> DataFrame:
+    return staged_src.file_manifest(Tables(spark, root).staged_files)
+
+
+def ingest_counts_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return staged_src.ingest_counts(t.staged_files, t.docs_chunks, t.file_hashes)
+
+
+def document_catalog_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog.document_catalog(t.docs_chunks, t.file_hashes)
+
+
+def pending_classification_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog.pending_classification(catalog.document_catalog(t.docs_chunks, t.file_hashes),
+                                          t.doc_classify_raw)
+
+
+def pending_extraction_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return catalog.pending_extraction(t.doc_classify_raw, t.doc_extract_raw)
+
+
+# -- classification and extraction -------------------------------------------------
+
+def classify_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    return classify.classify_documents(Tables(spark, root).staged_files)
+
+
+def classification_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return classify.classification_audit(t.doc_classify_raw, t.staged_files)
+
+
+def extract_inspections_job(spark: SparkSession, root: str) -> DataFrame:
+    return extract.extract_inspections(Tables(spark, root).staged_files)
+
+
+def extract_maintenance_job(spark: SparkSession, root: str) -> DataFrame:
+    return extract.extract_maintenance(Tables(spark, root).staged_files)
+
+
+def extract_incidents_job(spark: SparkSession, root: str) -> DataFrame:
+    return extract.extract_incidents(Tables(spark, root).staged_files)
+
+
+def extract_planograms_job(spark: SparkSession, root: str) -> DataFrame:
+    return extract.extract_planograms(Tables(spark, root).staged_files)
+
+
+def extraction_landing_job(spark: SparkSession, root: str) -> DataFrame:
+    landing = extract.extraction_landing(Tables(spark, root).staged_files, run_time())
+    return landing.drop("scores")
+
+
+def critical_findings_from_text_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stores ranked by Critical and Major findings, read straight from staged files."""
+    return findings_from_text.critical_findings_from_text(Tables(spark, root).staged_files)
