@@ -12,9 +12,10 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfdocs.operators import catalog, classify, extract, metrics, structured
-from shelfdocs.plans import findings_from_text, reports
+from shelfdocs.plans import findings_from_text, ingest, reports
+from shelfdocs.session import fresh_work_dir
 from shelfdocs.sources import staged as staged_src
-from shelfdocs.sources.tables import Tables
+from shelfdocs.sources.tables import Tables, table_path
 
 
 def run_time() -> _dt.datetime:
@@ -207,3 +208,44 @@ def extraction_landing_job(spark: SparkSession, root: str) -> DataFrame:
 def critical_findings_from_text_job(spark: SparkSession, root: str) -> DataFrame:
     """Stores ranked by Critical and Major findings, read straight from staged files."""
     return findings_from_text.critical_findings_from_text(Tables(spark, root).staged_files)
+
+
+# -- ingest and refresh --------------------------------------------------------------
+
+def landing_store(spark: SparkSession, root: str, purpose: str, seeded: bool = True) -> ingest.LandingStore:
+    """A landing store seeded with the landing tables in ``root``, appending under a
+    fresh folder beneath ``spark.checkpoint.dir``."""
+    seeds = {name: [table_path(root, name)] for name in
+             ("doc_classify_raw", "doc_extract_raw", "task_runs")} if seeded else {}
+    return ingest.LandingStore(spark, fresh_work_dir(spark, purpose), seeds)
+
+
+def incremental_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """One scheduled run; returns the classification rows it appended."""
+    t = Tables(spark, root)
+    store = landing_store(spark, root, "ingest")
+    out = ingest.run_ingest(store, t.docs_chunks, t.file_hashes, t.staged_files, run_time())
+    return out["doc_classify_raw"]
+
+
+def extract_pending_documents_job(spark: SparkSession, root: str) -> DataFrame:
+    """The extraction tasks alone; returns the extraction rows they appended."""
+    t = Tables(spark, root)
+    store = landing_store(spark, root, "extract")
+    out = ingest.run_ingest(store, t.docs_chunks, t.file_hashes, t.staged_files, run_time(),
+                            classify=False)
+    return out["doc_extract_raw"].drop("scores")
+
+
+def refresh_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.refresh_tables(Tables(spark, root).doc_extract_raw,
+                                 fresh_work_dir(spark, "structured"))
+
+
+def rebuild_derived_job(spark: SparkSession, root: str) -> DataFrame:
+    """Reclassify and re-extract everything into empty landing tables, then rebuild
+    the structured tables from them, all in a fresh location."""
+    t = Tables(spark, root)
+    store = landing_store(spark, root, "rebuild", seeded=False)
+    ingest.run_ingest(store, t.docs_chunks, t.file_hashes, t.staged_files, run_time())
+    return ingest.refresh_tables(store.read("doc_extract_raw"), f"{store.append_root}/structured")
