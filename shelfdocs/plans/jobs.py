@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfdocs.operators import catalog, classify, extract, metrics, structured
+from shelfdocs.operators import catalog, classify, extract, metrics, permissions, structured
 from shelfdocs.plans import findings_from_text, ingest, reports
 from shelfdocs.session import fresh_work_dir
 from shelfdocs.sources import staged as staged_src
@@ -249,3 +249,40 @@ def rebuild_derived_job(spark: SparkSession, root: str) -> DataFrame:
     store = landing_store(spark, root, "rebuild", seeded=False)
     ingest.run_ingest(store, t.docs_chunks, t.file_hashes, t.staged_files, run_time())
     return ingest.refresh_tables(store.read("doc_extract_raw"), f"{store.append_root}/structured")
+
+
+# -- permissions ---------------------------------------------------------------------
+
+def effective_groups_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return permissions.effective_groups(t.docs_chunks, t.folder_grants)
+
+
+def group_permissions_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return permissions.group_permissions(t.docs_chunks, t.folder_grants, t.group_members)
+
+
+def document_readers_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return permissions.document_readers(t.docs_chunks, t.folder_grants, t.group_members, t.direct_grants)
+
+
+def permission_audit_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return permissions.permission_audit(t.docs_chunks, t.folder_grants, t.group_members)
+
+
+def user_access_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return permissions.user_access_summary(document_readers_job(spark, root))
+
+
+def documents_without_readers_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return permissions.documents_without_readers(t.docs_chunks, t.folder_grants, t.group_members,
+                                                 t.direct_grants)
+
+
+def chunk_search_corpus_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return permissions.chunk_search_corpus(t.docs_chunks, document_readers_job(spark, root))
