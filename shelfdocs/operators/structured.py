@@ -239,3 +239,11 @@ SELECT file_id, file_name,
   extract_ts, CAST(i AS INTEGER) AS finding_index
 FROM e
 """
+
+# CTE prefix that defines the four structured tables from the landing table.
+STRUCTURED_CTES = (
+    f"WITH inspection_findings AS ({INSPECTION_FINDINGS_SQL}),\n"
+    f"maintenance_orders AS ({MAINTENANCE_ORDERS_SQL}),\n"
+    f"incident_reports AS ({INCIDENT_REPORTS_SQL}),\n"
+    f"planogram_findings AS ({PLANOGRAM_FINDINGS_SQL})\n"
+)

@@ -11,7 +11,7 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfdocs.operators import catalog, classify, extract, metrics, permissions, structured
+from shelfdocs.operators import catalog, classify, extract, metrics, permissions, search, structured
 from shelfdocs.plans import findings_from_text, ingest, reports
 from shelfdocs.session import fresh_work_dir
 from shelfdocs.sources import staged as staged_src
@@ -286,3 +286,48 @@ def documents_without_readers_job(spark: SparkSession, root: str) -> DataFrame:
 def chunk_search_corpus_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return permissions.chunk_search_corpus(t.docs_chunks, document_readers_job(spark, root))
+
+
+# -- search --------------------------------------------------------------------------
+
+def _corpus(spark: SparkSession, root: str) -> DataFrame:
+    t = _structured(spark, root)
+    return search.search_corpus(t["inspection_findings"], t["maintenance_orders"],
+                                t["incident_reports"], t["planogram_findings"])
+
+
+def findings_index(spark: SparkSession, root: str) -> search.SearchIndex:
+    """Build the findings index under a fresh folder and open it."""
+    path = fresh_work_dir(spark, "findings-index")
+    search.write_index(_corpus(spark, root), path)
+    return search.read_index(spark, path)
+
+
+def search_corpus_job(spark: SparkSession, root: str) -> DataFrame:
+    return _corpus(spark, root)
+
+
+def search_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the findings index; return its term statistics."""
+    return findings_index(spark, root).terms.select("term", "doc_freq", "total_tf")
+
+
+def keyword_search_job(spark: SparkSession, root: str) -> DataFrame:
+    return search.keyword_search(findings_index(spark, root), Tables(spark, root).search_requests)
+
+
+def vector_search_job(spark: SparkSession, root: str) -> DataFrame:
+    return search.vector_search(findings_index(spark, root), Tables(spark, root).search_requests)
+
+
+def approx_vector_search_job(spark: SparkSession, root: str) -> DataFrame:
+    return search.vector_search(findings_index(spark, root), Tables(spark, root).search_requests,
+                                max_df_fraction=search.APPROX_MAX_DF_FRACTION)
+
+
+def hybrid_search_job(spark: SparkSession, root: str) -> DataFrame:
+    return search.hybrid_search(findings_index(spark, root), Tables(spark, root).search_requests)
+
+
+def filtered_search_job(spark: SparkSession, root: str) -> DataFrame:
+    return search.filtered_search(findings_index(spark, root), Tables(spark, root).search_requests)
