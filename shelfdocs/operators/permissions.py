@@ -219,3 +219,32 @@ SELECT f.folder AS folder_path,
   (SELECT count(DISTINCT m.email) FROM grants g JOIN members m ON g.group_name = m.group_name WHERE g.folder_path = fgov.governing_folder) AS member_count,
   (SELECT count(DISTINCT file_id) FROM docs WHERE docs.folder = f.folder) AS document_count
 FROM folders f LEFT JOIN fgov ON f.folder = fgov.folder"""
+
+ACL_CHUNK_SEARCH_SQL = f"""WITH {_DOCS_SQL},
+c AS (
+  SELECT row_number() OVER (ORDER BY file_id, chunk_index, full_name, chunk) AS rid, *,
+         file_id || ':' || CAST(chunk_index AS VARCHAR) AS row_id,
+         regexp_extract_all(lower(chunk), '[\\p{{L}}\\p{{N}}]+') AS toks
+  FROM (SELECT DISTINCT metadata.id AS file_id, chunk_index, metadata.fullName AS full_name, chunk FROM docs_chunks)
+  WHERE chunk IS NOT NULL),
+stats AS (SELECT count(*) AS n, avg(len(toks)) AS avgdl FROM c),
+tf AS (SELECT rid, term, count(*) AS tf FROM (SELECT rid, unnest(toks) AS term FROM c) GROUP BY ALL),
+df AS (SELECT term, count(*) AS df FROM tf GROUP BY term),
+qt AS (SELECT DISTINCT request_id, unnest(regexp_extract_all(lower(query_text), '[\\p{{L}}\\p{{N}}]+')) AS term
+       FROM search_requests),
+kw AS (
+  SELECT qt.request_id, c.rid, any_value(c.row_id) AS row_id,
+         sum(ln(1 + (stats.n - df.df + 0.5) / (df.df + 0.5)) * tf.tf * 2.2
+             / (tf.tf + 1.2 * (0.25 + 0.75 * len(c.toks) / stats.avgdl))) AS score
+  FROM qt JOIN tf ON qt.term = tf.term JOIN df ON df.term = tf.term JOIN c ON c.rid = tf.rid, stats
+  GROUP BY qt.request_id, c.rid HAVING score > 0),
+ok AS (
+  SELECT kw.* FROM kw JOIN c ON c.rid = kw.rid JOIN search_requests q ON q.request_id = kw.request_id
+  JOIN readers r ON r.file_id = c.file_id
+  WHERE list_contains(r.user_emails, lower(trim(q.user_email)))),
+ranked AS (
+  SELECT ok.*, row_number() OVER (PARTITION BY ok.request_id ORDER BY round(ok.score, 6) DESC, ok.row_id, ok.rid) AS rank
+  FROM ok)
+SELECT ranked.request_id, CAST(rank AS INTEGER) AS rank, ranked.row_id, c.full_name, c.chunk, ranked.score
+FROM ranked JOIN c ON c.rid = ranked.rid JOIN search_requests q ON q.request_id = ranked.request_id
+WHERE rank <= q.max_results"""

@@ -10,9 +10,10 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfdocs.operators import catalog, classify, extract, metrics, permissions, search, structured
-from shelfdocs.plans import findings_from_text, ingest, reports
+from shelfdocs.plans import briefing, findings_from_text, ingest, reports
 from shelfdocs.session import fresh_work_dir
 from shelfdocs.sources import staged as staged_src
 from shelfdocs.sources.tables import Tables, table_path
@@ -331,3 +332,42 @@ def hybrid_search_job(spark: SparkSession, root: str) -> DataFrame:
 
 def filtered_search_job(spark: SparkSession, root: str) -> DataFrame:
     return search.filtered_search(findings_index(spark, root), Tables(spark, root).search_requests)
+
+
+def chunk_index(spark: SparkSession, root: str) -> search.SearchIndex:
+    """Build the raw-chunk index under a fresh folder and open it."""
+    path = fresh_work_dir(spark, "chunk-index")
+    search.write_chunk_index(Tables(spark, root).docs_chunks, path)
+    return search.read_index(spark, path)
+
+
+def acl_chunk_search_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return search.acl_chunk_search(chunk_index(spark, root), document_readers_job(spark, root),
+                                   t.search_requests)
+
+
+REFRESH_SPLIT = _dt.datetime(2026, 7, 1)
+
+
+def refresh_index_job(spark: SparkSession, root: str) -> DataFrame:
+    """Index the landing rows extracted before the split time, then refresh the index
+    with the rest; returns the refreshed term statistics."""
+    raw = Tables(spark, root).doc_extract_raw
+    early = raw.where(F.col("extract_ts") < F.lit(REFRESH_SPLIT))
+    late = raw.where(~(F.col("extract_ts") < F.lit(REFRESH_SPLIT)) | F.col("extract_ts").isNull())
+
+    def corpus_of(rows: DataFrame) -> DataFrame:
+        t = structured.structured_tables(rows)
+        return search.search_corpus(t["inspection_findings"], t["maintenance_orders"],
+                                    t["incident_reports"], t["planogram_findings"])
+
+    path = fresh_work_dir(spark, "findings-index")
+    search.write_index(corpus_of(early), path)
+    return search.refresh_index(spark, path, corpus_of(late))
+
+
+def store_briefing_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return briefing.store_briefing(_structured(spark, root), chunk_index(spark, root),
+                                   document_readers_job(spark, root), t.search_requests)
