@@ -17,6 +17,7 @@ from shelfdocs.plans import briefing, findings_from_text, ingest, reports
 from shelfdocs.session import fresh_work_dir
 from shelfdocs.sources import staged as staged_src
 from shelfdocs.sources.tables import Tables, table_path
+from shelfdocs.streaming import ingest_stream, refresh_stream, search_stream
 
 
 def run_time() -> _dt.datetime:
@@ -371,3 +372,25 @@ def store_briefing_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return briefing.store_briefing(_structured(spark, root), chunk_index(spark, root),
                                    document_readers_job(spark, root), t.search_requests)
+
+
+# -- streaming -----------------------------------------------------------------------
+
+def stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
+    """The ingest stream over the staged-files table as its stage; returns the
+    classification rows appended once every staged file was consumed."""
+    t = Tables(spark, root)
+    out = fresh_work_dir(spark, "stream-ingest")
+    return ingest_stream.stream_ingest(spark, root, out, t.docs_chunks, t.file_hashes, t.doc_classify_raw,
+                                       t.doc_extract_raw, path_glob="staged_files.parquet")
+
+
+def stream_refresh_tables_job(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_work_dir(spark, "stream-structured")
+    return refresh_stream.stream_refresh_tables(spark, root, out, path_glob="doc_extract_raw.parquet")
+
+
+def stream_search_requests_job(spark: SparkSession, root: str) -> DataFrame:
+    out = fresh_work_dir(spark, "stream-search")
+    return search_stream.stream_search_requests(spark, findings_index(spark, root), root, out,
+                                                path_glob="search_requests.parquet")
