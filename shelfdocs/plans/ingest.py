@@ -21,7 +21,7 @@ from shelfdocs.operators import catalog as cat
 from shelfdocs.operators import structured
 from shelfdocs.operators.classify import UNKNOWN, classify_text
 from shelfdocs.operators.extract import LANDING_COLUMNS, RULES_MODEL_VERSION, payload_json, scores_json
-from shelfdocs.sources.staged import decode_text
+from shelfdocs.sources.staged import attach_text
 from shelfdocs.sources.tables import SCHEMAS
 
 CLASSIFY_COLUMNS = ["file_id", "file_name", "staged_file_path", "doc_type", "classify_label",
@@ -71,23 +71,6 @@ class LandingStore:
         writer.parquet(self.folder(name))
 
 
-def _decoded(staged: DataFrame, work: DataFrame) -> DataFrame:
-    """``work`` rows with the decoded text of the staged file at ``staged_file_path``.
-
-    A bounded work list is broadcast into the staged scan (no content shuffle); a
-    missing staged file leaves ``text`` NULL.
-    """
-    files = staged.select(F.col("path").alias("__path"), "content")
-    n = work.limit(MAX_BROADCAST_DOCS + 1).count()
-    side = F.broadcast(work) if n <= MAX_BROADCAST_DOCS else work
-    text, _ = decode_text(F.col("content"))
-    found = (files.join(side, files["__path"] == side["staged_file_path"], "inner")
-             .select(*work.columns, text.alias("text")))
-    missing = work.join(files.select("__path"), work["staged_file_path"] == F.col("__path"), "left_anti") \
-        .select(*work.columns, F.lit(None).cast("string").alias("text"))
-    return found.unionByName(missing)
-
-
 def plan_run(chunks: DataFrame, manifest: DataFrame, staged: DataFrame, classified: DataFrame,
              extracted: DataFrame, as_of: _dt.datetime, classify: bool = True,
              model_version: str = RULES_MODEL_VERSION) -> DataFrame:
@@ -108,7 +91,7 @@ def plan_run(chunks: DataFrame, manifest: DataFrame, staged: DataFrame, classifi
     parts.append(pending.select("file_id", "file_name", "staged_file_path",
                                 F.col("doc_type").alias("stored_type"), F.lit(False).alias("new_class")))
     work = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    docs = _decoded(staged, work)
+    docs = attach_text(staged, work, MAX_BROADCAST_DOCS)
     label, rule_type = classify_text(F.col("text"))
     typed = docs.select("*", label.alias("classify_label"), rule_type.alias("rule_type"))
     typed = typed.withColumn("doc_type", F.when(F.col("new_class"), F.col("rule_type"))

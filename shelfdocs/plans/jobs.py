@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfdocs.operators import catalog, classify, extract, metrics, permissions, search, structured
 from shelfdocs.plans import briefing, findings_from_text, ingest, reports
-from shelfdocs.session import fresh_work_dir
+from shelfdocs.session import fresh_work_dir, ship_package
 from shelfdocs.sources import staged as staged_src
 from shelfdocs.sources.tables import Tables, table_path
 from shelfdocs.streaming import ingest_stream, refresh_stream, search_stream
@@ -394,3 +394,32 @@ def stream_search_requests_job(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_work_dir(spark, "stream-search")
     return search_stream.stream_search_requests(spark, findings_index(spark, root), root, out,
                                                 path_glob="search_requests.parquet")
+
+
+# -- models --------------------------------------------------------------------------
+
+def classify_with_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Train on stored labels, then type every document still awaiting classification."""
+    t = Tables(spark, root)
+    labelled = t.doc_classify_raw.select("staged_file_path", "doc_type")
+    training = staged_src.attach_text(t.staged_files, labelled, ingest.MAX_BROADCAST_DOCS) \
+        .where(F.col("text").isNotNull())
+    model = classify.train_classifier(training, num_features=1 << 16, max_iter=30)
+    pending = catalog.latest_copy(catalog.pending_classification(
+        catalog.document_catalog(t.docs_chunks, t.file_hashes), t.doc_classify_raw))
+    docs = staged_src.attach_text(t.staged_files, pending.select("file_id", "staged_file_path"),
+                                  ingest.MAX_BROADCAST_DOCS)
+    return classify.classify_with_model(docs, model, keep=["file_id"])
+
+
+def extract_with_model_job(spark: SparkSession, root: str) -> DataFrame:
+    """Run a labelled-line model over every classified document of a known type."""
+    t = Tables(spark, root)
+    typed = catalog.latest_copy(t.doc_classify_raw.where(F.col("doc_type").isin(*search.DOC_TYPES))
+                                .select("file_id", "file_name", "staged_file_path", "doc_type").distinct())
+    docs = staged_src.attach_text(t.staged_files, typed, ingest.MAX_BROADCAST_DOCS) \
+        .withColumnRenamed("staged_file_path", "relative_path")
+    fields = {f: extract.MODEL_LABELS[f] for f in extract.MODEL_LABELS}
+    ship_package(spark)
+    return extract.extract_with_model(docs, lambda: extract.labelled_field_model(fields), run_time(),
+                                      "labelled-lines-1")

@@ -77,6 +77,25 @@ def decode_text(content: Column) -> tuple[Column, Column]:
     return text, error
 
 
+def attach_text(staged: DataFrame, work: DataFrame, max_broadcast_rows: int,
+                path_col: str = "staged_file_path") -> DataFrame:
+    """``work`` rows with the decoded text of the staged file at ``path_col``.
+
+    A work list of at most ``max_broadcast_rows`` rows is broadcast into the staged
+    scan, so file content is never shuffled; a larger one is joined by a shuffle. A
+    missing staged file leaves ``text`` NULL.
+    """
+    files = staged.select(F.col("path").alias("__path"), "content")
+    n = work.limit(max_broadcast_rows + 1).count()
+    side = F.broadcast(work) if n <= max_broadcast_rows else work
+    text, _ = decode_text(F.col("content"))
+    found = (files.join(side, files["__path"] == side[path_col], "inner")
+             .select(*work.columns, text.alias("text")))
+    missing = (work.join(files.select("__path"), work[path_col] == F.col("__path"), "left_anti")
+               .select(*work.columns, F.lit(None).cast("string").alias("text")))
+    return found.unionByName(missing)
+
+
 def document_text(staged: DataFrame) -> DataFrame:
     """Every staged file decoded to text, undecodable ones as error rows."""
     text, error = decode_text(F.col("content"))
