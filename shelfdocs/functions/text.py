@@ -140,8 +140,9 @@ def tokens(text: Column) -> Column:
 
 def char_trigrams(text: Column) -> Column:
     """All character trigrams (three consecutive code points) of the lower-cased,
-    untrimmed text, one element per position; fewer than three characters gives []."""
-    low = F.lower(text)
-    n = F.length(low)
-    return F.when(n >= 3, F.transform(F.sequence(F.lit(1), n - 2), lambda i: F.substring(low, i, 3))) \
-        .otherwise(F.array().cast("array<string>"))
+    untrimmed text, one element per position; fewer than three characters gives [].
+
+    One native regular expression: a zero-width look-ahead match at every position
+    captures the three characters that follow it.
+    """
+    return F.regexp_extract_all(F.lower(text), F.lit(r"(?s)(?=(.{3}))"), 1)
