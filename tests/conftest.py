@@ -1,6 +1,7 @@
-"""Shared fixtures: one local Spark session and the folder of test tables.
+"""Shared fixtures: one local Spark session and the folders of test tables.
 
-The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
+The folder holding sf0.001, sf0.01 and sf0.1 (and the odd copy) comes from the
+TEST_DATA_DIR environment variable.
 """
 
 import os
@@ -14,7 +15,7 @@ from shelfdocs.session import build_session
 def data_dir() -> str:
     root = os.environ.get("TEST_DATA_DIR")
     if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
+        raise RuntimeError("set TEST_DATA_DIR to the folder holding sf0.001, sf0.01 and sf0.1")
     return root
 
 
@@ -34,3 +35,13 @@ def sf_small():
 @pytest.fixture(scope="session")
 def sf_mid():
     return os.path.join(data_dir(), "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def sf_odd():
+    return os.path.join(data_dir(), "odd")
+
+
+@pytest.fixture()
+def scratch_dir():
+    return tempfile.mkdtemp(prefix="shelfdocs-case-")
