@@ -22,7 +22,9 @@ def test_catalog_prefix_join_is_an_equi_join(spark, sf_small):
 def test_rule_stages_stay_on_the_jvm(spark, sf_small):
     for job in (jobs.classify_documents_job, jobs.extract_inspections_job, jobs.inspection_findings_job,
                 jobs.critical_findings_from_text_job, jobs.maintenance_orders_job):
-        plan = plan_of(job(spark, sf_small))
+        df = job(spark, sf_small)
+        df.collect()
+        plan = plan_of(df)
         assert "Python" not in plan and "MapInPandas" not in plan
         # Operators inside whole-stage code generation are marked with '*'.
         assert re.search(r"^[\s:|+-]*\* \w", plan, re.M)
