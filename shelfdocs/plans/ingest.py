@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfdocs.operators import catalog as cat
 from shelfdocs.operators import structured
+from shelfdocs.operators.structured import STRUCTURED_CTES
 from shelfdocs.operators.classify import UNKNOWN, classify_text
 from shelfdocs.operators.extract import LANDING_COLUMNS, RULES_MODEL_VERSION, payload_json, scores_json
 from shelfdocs.sources.staged import attach_text
@@ -174,3 +175,12 @@ def refresh_tables(raw: DataFrame, out_dir: str) -> DataFrame:
             .select(F.lit(name).alias("table_name"), "row_count")
         counts = part if counts is None else counts.unionByName(part)
     return counts
+
+
+# DuckDB statement of the row counts refresh_tables writes.
+REFRESH_TABLES_SQL = STRUCTURED_CTES + """
+SELECT 'inspection_findings' AS table_name, count(*) AS row_count FROM inspection_findings
+UNION ALL SELECT 'maintenance_orders', count(*) FROM maintenance_orders
+UNION ALL SELECT 'incident_reports', count(*) FROM incident_reports
+UNION ALL SELECT 'planogram_findings', count(*) FROM planogram_findings
+"""
