@@ -298,11 +298,23 @@ def _corpus(spark: SparkSession, root: str) -> DataFrame:
                                 t["incident_reports"], t["planogram_findings"])
 
 
+# Indexes written for a tables folder within this application: searches reuse the
+# index table instead of rebuilding it per query.
+_INDEXES: dict[tuple[str, str, str], str] = {}
+
+
+def _index_for(spark: SparkSession, root: str, kind: str, build) -> search.SearchIndex:
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), kind)
+    if key not in _INDEXES:
+        path = fresh_work_dir(spark, f"{kind}-index")
+        build(path)
+        _INDEXES[key] = path
+    return search.read_index(spark, _INDEXES[key])
+
+
 def findings_index(spark: SparkSession, root: str) -> search.SearchIndex:
-    """Build the findings index under a fresh folder and open it."""
-    path = fresh_work_dir(spark, "findings-index")
-    search.write_index(_corpus(spark, root), path)
-    return search.read_index(spark, path)
+    """The findings index of a tables folder (written once per application)."""
+    return _index_for(spark, root, "findings", lambda path: search.write_index(_corpus(spark, root), path))
 
 
 def search_corpus_job(spark: SparkSession, root: str) -> DataFrame:
@@ -310,8 +322,10 @@ def search_corpus_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def search_index_job(spark: SparkSession, root: str) -> DataFrame:
-    """Write the findings index; return its term statistics."""
-    return findings_index(spark, root).terms.select("term", "doc_freq", "total_tf")
+    """Write the findings index afresh; return its term statistics."""
+    path = fresh_work_dir(spark, "findings-index")
+    search.write_index(_corpus(spark, root), path)
+    return search.read_index(spark, path).terms.select("term", "doc_freq", "total_tf")
 
 
 def keyword_search_job(spark: SparkSession, root: str) -> DataFrame:
@@ -336,10 +350,9 @@ def filtered_search_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chunk_index(spark: SparkSession, root: str) -> search.SearchIndex:
-    """Build the raw-chunk index under a fresh folder and open it."""
-    path = fresh_work_dir(spark, "chunk-index")
-    search.write_chunk_index(Tables(spark, root).docs_chunks, path)
-    return search.read_index(spark, path)
+    """The raw-chunk index of a tables folder (written once per application)."""
+    return _index_for(spark, root, "chunk",
+                      lambda path: search.write_chunk_index(Tables(spark, root).docs_chunks, path))
 
 
 def acl_chunk_search_job(spark: SparkSession, root: str) -> DataFrame:
