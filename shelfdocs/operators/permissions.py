@@ -66,9 +66,12 @@ def _folder_groups(docs: DataFrame, grants: DataFrame) -> DataFrame:
     return gov.join(groups, "governing_folder", "inner")
 
 
-def effective_groups(chunks: DataFrame, grants: DataFrame) -> DataFrame:
-    """(file_id, group_name, governing_folder) for every document."""
-    docs = library_documents(chunks)
+def effective_groups(chunks: DataFrame, grants: DataFrame, docs: DataFrame | None = None) -> DataFrame:
+    """(file_id, group_name, governing_folder) for every document.
+
+    ``docs`` may be given as an already materialised ``library_documents`` table, so
+    the (large) chunk table is scanned once for several permission queries."""
+    docs = docs if docs is not None else library_documents(chunks)
     fg = broadcast_if_small(_folder_groups(docs, grants), MAX_BROADCAST_ROWS)
     return docs.join(fg, "folder", "inner").select("file_id", "group_name", "governing_folder").distinct()
 
@@ -78,24 +81,26 @@ def _members(members: DataFrame) -> DataFrame:
             .where(F.col("email").isNotNull() & F.col("group_name").isNotNull()).distinct())
 
 
-def group_permissions(chunks: DataFrame, grants: DataFrame, members: DataFrame) -> DataFrame:
+def group_permissions(chunks: DataFrame, grants: DataFrame, members: DataFrame,
+                      docs: DataFrame | None = None) -> DataFrame:
     """(file_id, email) of every group member who may read each document."""
-    groups = effective_groups(chunks, grants).select("file_id", "group_name")
+    groups = effective_groups(chunks, grants, docs).select("file_id", "group_name")
     people = broadcast_if_small(_members(members), MAX_BROADCAST_ROWS)
     return groups.join(people, "group_name", "inner").select("file_id", "email").distinct()
 
 
-def _reader_lists(chunks: DataFrame, grants: DataFrame, members: DataFrame, direct: DataFrame) -> DataFrame:
+def _reader_lists(chunks: DataFrame, grants: DataFrame, members: DataFrame, direct: DataFrame,
+                  docs: DataFrame | None = None) -> DataFrame:
     """(file_id, user_emails, full_name) per document: one shuffle keyed on the document.
 
     Document marker rows, group readers and direct readers are unioned and grouped
     once; direct grants on ids that are not documents drop out because their group
     has no marker row.
     """
-    docs = library_documents(chunks)
+    docs = docs if docs is not None else library_documents(chunks)
     marker = docs.select("file_id", F.lit(None).cast("string").alias("email"), "full_name",
                          F.lit(True).alias("is_doc"))
-    via_groups = group_permissions(chunks, grants, members).select(
+    via_groups = group_permissions(chunks, grants, members, docs).select(
         "file_id", "email", F.lit(None).cast("string").alias("full_name"), F.lit(False).alias("is_doc"))
     via_direct = direct.select("file_id", normalize_email(F.col("email")).alias("email"),
                                F.lit(None).cast("string").alias("full_name"), F.lit(False).alias("is_doc"))
@@ -107,14 +112,15 @@ def _reader_lists(chunks: DataFrame, grants: DataFrame, members: DataFrame, dire
     return grouped.where("is_doc").drop("is_doc")
 
 
-def document_readers(chunks: DataFrame, grants: DataFrame, members: DataFrame, direct: DataFrame) -> DataFrame:
+def document_readers(chunks: DataFrame, grants: DataFrame, members: DataFrame, direct: DataFrame,
+                     docs: DataFrame | None = None) -> DataFrame:
     """One sorted, duplicate-free reader list per document (empty when nobody may read it)."""
-    return _reader_lists(chunks, grants, members, direct).select("file_id", "user_emails")
+    return _reader_lists(chunks, grants, members, direct, docs).select("file_id", "user_emails")
 
 
 def documents_without_readers(chunks: DataFrame, grants: DataFrame, members: DataFrame,
-                              direct: DataFrame) -> DataFrame:
-    lists = _reader_lists(chunks, grants, members, direct)
+                              direct: DataFrame, docs: DataFrame | None = None) -> DataFrame:
+    lists = _reader_lists(chunks, grants, members, direct, docs)
     return lists.where(F.size("user_emails") == 0).select("file_id", "full_name")
 
 
@@ -124,9 +130,10 @@ def user_access_summary(readers: DataFrame) -> DataFrame:
             .groupBy("email").agg(F.count(F.lit(1)).alias("readable_docs")))
 
 
-def permission_audit(chunks: DataFrame, grants: DataFrame, members: DataFrame) -> DataFrame:
+def permission_audit(chunks: DataFrame, grants: DataFrame, members: DataFrame,
+                     docs: DataFrame | None = None) -> DataFrame:
     """Per folder: own grants or inherited, governing groups, people and documents covered."""
-    docs = library_documents(chunks)
+    docs = docs if docs is not None else library_documents(chunks)
     norm = normalized_grants(grants)
     granted = norm.select("folder_path").distinct()
     doc_counts = (docs.where(F.col("folder").isNotNull()).groupBy("folder")

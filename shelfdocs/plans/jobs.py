@@ -255,24 +255,47 @@ def rebuild_derived_job(spark: SparkSession, root: str) -> DataFrame:
 
 # -- permissions ---------------------------------------------------------------------
 
+# Derived tables written once per tables folder within this application.
+_DERIVED: dict[tuple[str, str, str], str] = {}
+
+
+def _derived(spark: SparkSession, root: str, kind: str, build) -> DataFrame:
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), kind)
+    if key not in _DERIVED:
+        path = fresh_work_dir(spark, kind)
+        build().write.mode("overwrite").parquet(path)
+        _DERIVED[key] = path
+    return spark.read.parquet(_DERIVED[key])
+
+
+def library_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One row per (document, library path): the chunk table reduced once and written,
+    so permission queries do not rescan the chunks."""
+    return _derived(spark, root, "documents",
+                    lambda: permissions.library_documents(Tables(spark, root).docs_chunks))
+
+
 def effective_groups_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return permissions.effective_groups(t.docs_chunks, t.folder_grants)
+    return permissions.effective_groups(t.docs_chunks, t.folder_grants, library_documents(spark, root))
 
 
 def group_permissions_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return permissions.group_permissions(t.docs_chunks, t.folder_grants, t.group_members)
+    return permissions.group_permissions(t.docs_chunks, t.folder_grants, t.group_members,
+                                         library_documents(spark, root))
 
 
 def document_readers_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return permissions.document_readers(t.docs_chunks, t.folder_grants, t.group_members, t.direct_grants)
+    return permissions.document_readers(t.docs_chunks, t.folder_grants, t.group_members, t.direct_grants,
+                                        library_documents(spark, root))
 
 
 def permission_audit_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
-    return permissions.permission_audit(t.docs_chunks, t.folder_grants, t.group_members)
+    return permissions.permission_audit(t.docs_chunks, t.folder_grants, t.group_members,
+                                        library_documents(spark, root))
 
 
 def user_access_summary_job(spark: SparkSession, root: str) -> DataFrame:
@@ -282,7 +305,7 @@ def user_access_summary_job(spark: SparkSession, root: str) -> DataFrame:
 def documents_without_readers_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return permissions.documents_without_readers(t.docs_chunks, t.folder_grants, t.group_members,
-                                                 t.direct_grants)
+                                                 t.direct_grants, library_documents(spark, root))
 
 
 def chunk_search_corpus_job(spark: SparkSession, root: str) -> DataFrame:
@@ -436,3 +459,13 @@ def extract_with_model_job(spark: SparkSession, root: str) -> DataFrame:
     ship_package(spark)
     return extract.extract_with_model(docs, lambda: extract.labelled_field_model(fields), run_time(),
                                       "labelled-lines-1")
+
+
+# -- further reports -----------------------------------------------------------------
+
+def maintenance_cost_by_store_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.maintenance_cost_by_store(_structured(spark, root)["maintenance_orders"])
+
+
+def task_health_summary_job(spark: SparkSession, root: str) -> DataFrame:
+    return reports.task_health_summary(Tables(spark, root).task_runs)

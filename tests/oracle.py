@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime
+import decimal
 import math
 
 import duckdb
@@ -20,8 +22,10 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 def _cell(x):
     if x is None or (isinstance(x, float) and math.isnan(x)):
         return None
-    if isinstance(x, float):
-        return round(x, 6)
+    if isinstance(x, (float, decimal.Decimal)) or (isinstance(x, int) and not isinstance(x, bool)):
+        return round(float(x), 6)
+    if isinstance(x, datetime.date) and not isinstance(x, datetime.datetime):
+        return datetime.datetime.combine(x, datetime.time())
     if hasattr(x, "tolist"):
         x = x.tolist()
     if isinstance(x, (list, tuple)):
