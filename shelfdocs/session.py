@@ -52,10 +52,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not conf:
         conf = spark.conf.get("spark.checkpoint.dir", None)
     if not conf:
-        raise ValueError(
-            "spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(
+                "spark.checkpoint.dir is not set; jobs that write tables need a shared folder")
+        # A single-machine session may use a folder of its own.
+        import tempfile
+        conf = tempfile.mkdtemp(prefix="shelfdocs-checkpoints-")
     spark.sparkContext.setCheckpointDir(conf)
-    return conf
+    return spark.sparkContext.getCheckpointDir() or conf
 
 
 def fresh_work_dir(spark: SparkSession, purpose: str) -> str:
