@@ -13,10 +13,6 @@ from pyspark.sql import functions as F
 
 from shelfdocs.functions.payload import parse_payload, strip_hash
 
-STRUCTURED_TABLES = ["inspection_findings", "maintenance_orders", "incident_reports",
-                     "planogram_findings"]
-
-
 def zip_flatten(df: DataFrame, arrays: dict[str, Column], index_col: str = "finding_index",
                 keep: list[str] | None = None) -> DataFrame:
     """One row per position of several parallel arrays, zipped to the shortest.

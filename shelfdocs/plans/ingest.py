@@ -25,8 +25,6 @@ from shelfdocs.operators.extract import LANDING_COLUMNS, RULES_MODEL_VERSION, pa
 from shelfdocs.sources.staged import attach_text
 from shelfdocs.sources.tables import SCHEMAS
 
-CLASSIFY_COLUMNS = ["file_id", "file_name", "staged_file_path", "doc_type", "classify_label",
-                    "classify_ts"]
 # Work lists up to this many documents are broadcast into the staged-file scan, so
 # file content is never shuffled; larger backfills fall back to a shuffle join.
 MAX_BROADCAST_DOCS = 500_000

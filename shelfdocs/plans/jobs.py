@@ -12,6 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfdocs.functions.payload import DOC_TYPES
 from shelfdocs.operators import catalog, classify, extract, metrics, permissions, search, structured
 from shelfdocs.plans import briefing, findings_from_text, ingest, reports
 from shelfdocs.session import fresh_work_dir, ship_package
@@ -440,7 +441,7 @@ def classify_with_model_job(spark: SparkSession, root: str) -> DataFrame:
     labelled = t.doc_classify_raw.select("staged_file_path", "doc_type")
     training = staged_src.attach_text(t.staged_files, labelled, ingest.MAX_BROADCAST_DOCS) \
         .where(F.col("text").isNotNull())
-    model = classify.train_classifier(training, num_features=1 << 16, max_iter=30)
+    model = classify.train_classifier(training, num_features=1 << 16, max_iter=15)
     pending = catalog.latest_copy(catalog.pending_classification(
         catalog.document_catalog(t.docs_chunks, t.file_hashes), t.doc_classify_raw))
     docs = staged_src.attach_text(t.staged_files, pending.select("file_id", "staged_file_path"),
@@ -451,7 +452,7 @@ def classify_with_model_job(spark: SparkSession, root: str) -> DataFrame:
 def extract_with_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Run a labelled-line model over every classified document of a known type."""
     t = Tables(spark, root)
-    typed = catalog.latest_copy(t.doc_classify_raw.where(F.col("doc_type").isin(*search.DOC_TYPES))
+    typed = catalog.latest_copy(t.doc_classify_raw.where(F.col("doc_type").isin(*DOC_TYPES))
                                 .select("file_id", "file_name", "staged_file_path", "doc_type").distinct())
     docs = staged_src.attach_text(t.staged_files, typed, ingest.MAX_BROADCAST_DOCS) \
         .withColumnRenamed("staged_file_path", "relative_path")
