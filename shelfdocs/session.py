@@ -74,21 +74,18 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in Python workers (as ``--py-files`` would).
 
-    Jobs that run Python on executors (``mapInPandas`` model calls) need the package
-    there; it is zipped once per application into the shared work folder and added
-    with ``addPyFile``.
+    Jobs that run Python on executors need the package there. Once per application it is
+    zipped on the driver's machine, and Spark sends the archive to every executor.
     """
     import os
     import shutil
+    import tempfile
 
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
-    target = fresh_work_dir(spark, "py-package")
-    local_target = target[len("file:"):] if target.startswith("file:") else target
-    os.makedirs(local_target, exist_ok=True)
-    archive = shutil.make_archive(os.path.join(local_target, "shelfdocs"), "zip",
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="shelfdocs-package-"), "shelfdocs"), "zip",
                                   root_dir=os.path.dirname(package_dir), base_dir="shelfdocs")
     spark.sparkContext.addPyFile(archive)
     _SHIPPED.add(app)
