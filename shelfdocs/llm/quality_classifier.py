@@ -34,13 +34,13 @@ CLEAN, JUNK, ABSTAIN = 1, 2, 0
 #: miss most junk; without this anchor a rule alone in seeing one kind would pass for wrong.
 FALSE_ALARMS, NO_VERDICT, BELIEF = 0.001, 0.02, 20.0
 
-#: A rule's count, the count it is divided by, the share up to which it says clean, and the
+#: A rule's count, the count it is divided by (or none for thousandths), the share up to which it says clean, and the
 #: share from which it says junk; where the first limit is the larger one, low shares are junk.
-RULES: dict[str, tuple[str, str, float, float]] = {
+RULES: dict[str, tuple[str, str | None, float, float]] = {
     "symbols": ("n_symbols", "n_words", 0.02, 0.25),
     "repeated_words": ("n_repeat_words", "n_words", 0.05, 0.50),
     "repeated_lines": ("n_dup_lines", "n_lines", 0.10, 0.60),
-    "distinct_words": ("n_distinct", "n_words", 0.45, 0.30),
+    "variety": ("variety", None, 0.88, 0.80),
     "capitals": ("n_upper", "n_words", 0.05, 0.30),
     "punctuation": ("n_punctuated", "n_words", 0.05, 0.30),
     "digits": ("n_digits", "word_chars", 0.05, 0.60),
@@ -50,11 +50,15 @@ _SHAPES = bytes(0x41 if 65 <= b <= 90 else 0x30 if 48 <= b <= 57 else 0x61 if b
                 else b for b in range(256))
 
 
+def _share(counts: dict[str, int], part: str, whole: str | None) -> float:
+    return counts[part] / (max(counts[whole], 1) if whole else 1000)
+
+
 def verdicts(counts: dict[str, int]) -> list[int]:
     """Each rule's verdict on a document with a word."""
     found = []
     for part, whole, clean, junk in RULES.values():
-        share = counts[part] / max(counts[whole], 1)
+        share = _share(counts, part, whole)
         low, high = (share <= clean, share >= junk) if clean < junk else (share >= clean, share <= junk)
         found.append(CLEAN if low else JUNK if high else ABSTAIN)
     return found
@@ -66,7 +70,7 @@ def signals(text: str | None, counts: dict[str, int]) -> list[str]:
     ends = Counter(word[-3:] for word in text_bytes(text).translate(_SHAPES).split())
     found = [f"end {end.decode()} {int(log2(count / n))}" for end, count in ends.items() if count * 64 >= n]
     for part, whole, *_ in RULES.values():
-        found.append(f"{part} {round(8 * counts[part] / max(counts[whole], 1))}")
+        found.append(f"{part} {round(8 * _share(counts, part, whole))}")
     return found
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfdocs.llm import decontamination, mixing, quality_classifier, simhash, token_files
+from shelfdocs.llm import (decontamination, license_scan, mixing, quality_classifier, quality_rules, simhash,
+                           token_files, toxicity)
 from shelfdocs.llm.tables import read_table
 
 
@@ -34,3 +35,20 @@ def decontamination_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def token_files_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of every document, written to files and read back."""
     return token_files.tokenise_and_verify(read_table(spark, tables_dir, "documents"))
+
+
+def quality_rules_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Text counts of every document and the verdict of fixed and learned rules."""
+    return quality_rules.apply_quality_rules(read_table(spark, tables_dir, "documents"),
+                                             read_table(spark, tables_dir, "labels"))
+
+
+def license_scan_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences named or quoted in every document."""
+    return license_scan.scan_licences(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labelled ones outside the held-out fold."""
+    return toxicity.score_toxicity(read_table(spark, tables_dir, "documents"),
+                                   read_table(spark, tables_dir, "labels"))

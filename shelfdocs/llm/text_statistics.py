@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from math import log
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, functions as F
@@ -11,7 +13,7 @@ from shelfdocs.llm.words import text_bytes, window_hashes, word_ids
 SYMBOLS = b"#*$%&|<>"
 REPEAT_WINDOW = 5
 
-FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_distinct",
+FIELDS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "variety",
           "n_upper", "n_punctuated", "n_digits")
 
 
@@ -20,7 +22,8 @@ def statistics(text: str | None) -> tuple[int, ...]:
 
     word_chars: code points in words. n_symbols: characters of ``SYMBOLS``. n_lines: lines
     with a word; n_dup_lines: those equal to an earlier one. n_repeat_words: words in runs of
-    five that occur twice or more, first occurrences included. n_distinct: different words.
+    five that occur twice or more, first occurrences included. variety: the logarithm of the
+    number of different words in thousandths of that of all words, alike for short and long texts.
     n_upper: words of two or more characters in capitals. n_punctuated: words that end in two
     or more punctuation marks or symbols. n_digits: ASCII digits.
     """
@@ -31,7 +34,8 @@ def statistics(text: str | None) -> tuple[int, ...]:
     lines = [line for line in raw.split(b"\n") if line.strip()]
     return (len(words), len(text) - sum(map(text.count, " \t\n\r\x0b\x0c")),
             len(raw) - len(raw.translate(None, SYMBOLS)), len(lines) - len(set(lines)),
-            repeated_words(words), len(lines), len(set(words)),
+            repeated_words(words), len(lines),
+            round(1000 * log(1 + len(set(words))) / log(1 + len(words))),
             sum(w.isupper() and len(w) > 1 for w in words),
             sum(not (w[-1:].isalnum() or w[-2:-1].isalnum()) and w[-1] < 128 and len(w) > 2 and w[-2] < 128
                 for w in words),
