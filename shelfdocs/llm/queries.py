@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfdocs.llm import (decontamination, license_scan, mixing, quality_classifier, quality_rules, simhash,
-                           token_files, toxicity)
+                           suffix_dedup, token_files, toxicity)
 from shelfdocs.llm.tables import read_table
 
 
@@ -52,3 +52,8 @@ def toxicity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled ones outside the held-out fold."""
     return toxicity.score_toxicity(read_table(spark, tables_dir, "documents"),
                                    read_table(spark, tables_dir, "labels"))
+
+
+def suffix_dedup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of every document that occur more than once word for word."""
+    return suffix_dedup.repeated_passages(read_table(spark, tables_dir, "documents"))
