@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from shelfdocs.llm import (decontamination, license_scan, mixing, quality_classifier, quality_rules, simhash,
-                           suffix_dedup, token_files, toxicity)
+from shelfdocs.llm import (chain_dedup, decontamination, license_scan, mixing, quality_classifier,
+                           quality_rules, simhash, suffix_dedup, token_files, toxicity)
 from shelfdocs.llm.tables import read_table
 
 
@@ -57,3 +57,8 @@ def toxicity_query(spark: SparkSession, tables_dir: str) -> DataFrame:
 def suffix_dedup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Passages of every document that occur more than once word for word."""
     return suffix_dedup.repeated_passages(read_table(spark, tables_dir, "documents"))
+
+
+def chain_dedup_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of every document that occur in another one, nearly alike."""
+    return chain_dedup.fuzzy_passages(read_table(spark, tables_dir, "documents"))

@@ -77,9 +77,9 @@ def _row(columns: dict[str, pa.Array]) -> pa.RecordBatch:
 def repeated_passages(docs: DataFrame, least: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of at least ``least`` words that occur word for word more than once.
 
-    Returns ``doc_id, first_word, n_words`` for each; overlapping ones are joined, and where
-    three texts branch at a passage's start, up to half of ``least`` words of it may be left
-    out. Repeats within one document count. Null, empty and shorter texts have none. A
+    Returns ``doc_id, first_word, n_words`` for each; overlapping ones are joined. Where
+    a suffix's neighbour agrees with it for longer to the right but for less to the left than
+    a text further on, up to half of ``least`` words at a passage's border may be left out. Repeats within one document count. Null, empty and shorter texts have none. A
     repeated row is a copy of its document. An empty table gives an empty result.
     """
     length = least // 2
