@@ -48,9 +48,18 @@ PAYLOAD_DDL = {
 }
 
 
+_STRICT = {"allowSingleQuotes": "false"}
+
+
+def is_json(col: Column) -> Column:
+    """True when the whole text is one JSON value: the parser ignores what follows a value,
+    but not inside an array."""
+    return F.size(F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<string>", _STRICT)) == 1
+
+
 def parse_payload(col: Column, doc_type: str) -> Column:
     """The payload of one document type as a struct (all fields NULL when unparseable)."""
-    return F.from_json(col, PAYLOAD_DDL[doc_type])
+    return F.from_json(F.when(is_json(col), col), PAYLOAD_DDL[doc_type], _STRICT)
 
 
 def strip_hash(col: Column) -> Column:
@@ -60,4 +69,4 @@ def strip_hash(col: Column) -> Column:
 
 def is_json_object(col: Column) -> Column:
     """True when the text parses completely as a JSON object."""
-    return F.json_object_keys(col).isNotNull()
+    return F.coalesce(is_json(col), F.lit(False)) & F.json_object_keys(col).isNotNull()

@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 
 # Whitespace other than the line feed, so patterns never cross a line end.
 _HS = r"[^\S\n]"
+# Patterns repeat whole lines possessively (``*+``): lines never need to be given back, and
+# a greedy repeat would take a stack frame for each line of a long section.
 
 
 def _lit(value: str) -> Column:
@@ -49,7 +51,7 @@ def section_text(text: Column, title: str) -> Column:
     """Non-blank lines after the first line equal (trimmed) to ``title``, up to a blank
     line, each trimmed and joined by single spaces; NULL when absent or empty."""
     pattern = (rf"(?mdU)^{_HS}*{re.escape(title)}{_HS}*(?:\n|$)"
-               rf"((?:[^\n]*\S[^\n]*(?:\n|$))*)")
+               rf"((?:[^\n]*\S[^\n]*(?:\n|$))*+)")
     body = F.regexp_extract(text, pattern, 1)
     lines = F.filter(F.transform(F.split(body, "\n"), lambda x: strip_ws(x)), lambda x: x != "")
     joined = F.array_join(lines, " ")
@@ -90,7 +92,7 @@ def first_line_starting(text: Column, prefix: str) -> Column:
 # ``Corrective:`` line or the next finding; an optional ``Corrective:`` line follows.
 _FINDING_BLOCK = (
     rf"(?mdU)^{_HS}*Finding{_HS}+\d+{_HS}+--{_HS}+\[([^\]\n]*)\]{_HS}*(?:\n|$)"
-    rf"((?:(?!{_HS}*Finding{_HS}+\d+{_HS}+--{_HS}+\[)(?!{_HS}*Corrective:)[^\n]*\S[^\n]*(?:\n|$))*)"
+    rf"((?:(?!{_HS}*Finding{_HS}+\d+{_HS}+--{_HS}+\[)(?!{_HS}*Corrective:)[^\n]*\S[^\n]*(?:\n|$))*+)"
     rf"(?:{_HS}*(Corrective:)([^\n]*))?"
 )
 
@@ -143,6 +145,7 @@ def char_trigrams(text: Column) -> Column:
     untrimmed text, one element per position; fewer than three characters gives [].
 
     One native regular expression: a zero-width look-ahead match at every position
-    captures the three characters that follow it.
+    captures the three characters that follow it. Places inside a character that takes
+    two UTF-16 units are not matched.
     """
-    return F.regexp_extract_all(F.lower(text), F.lit(r"(?s)(?=(.{3}))"), 1)
+    return F.regexp_extract_all(F.lower(text), F.lit(r"(?s)(?!\p{Cs})(?=(.{3}))"), 1)

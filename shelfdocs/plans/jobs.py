@@ -256,24 +256,12 @@ def rebuild_derived_job(spark: SparkSession, root: str) -> DataFrame:
 
 # -- permissions ---------------------------------------------------------------------
 
-# Derived tables written once per tables folder within this application.
-_DERIVED: dict[tuple[str, str, str], str] = {}
-
-
-def _derived(spark: SparkSession, root: str, kind: str, build) -> DataFrame:
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), kind)
-    if key not in _DERIVED:
-        path = fresh_work_dir(spark, kind)
-        build().write.mode("overwrite").parquet(path)
-        _DERIVED[key] = path
-    return spark.read.parquet(_DERIVED[key])
-
-
 def library_documents(spark: SparkSession, root: str) -> DataFrame:
     """One row per (document, library path): the chunk table reduced once and written,
-    so permission queries do not rescan the chunks."""
-    return _derived(spark, root, "documents",
-                    lambda: permissions.library_documents(Tables(spark, root).docs_chunks))
+    so that a permission query scans the chunks once."""
+    path = fresh_work_dir(spark, "documents")
+    permissions.library_documents(Tables(spark, root).docs_chunks).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def effective_groups_job(spark: SparkSession, root: str) -> DataFrame:
@@ -322,23 +310,11 @@ def _corpus(spark: SparkSession, root: str) -> DataFrame:
                                 t["incident_reports"], t["planogram_findings"])
 
 
-# Indexes written for a tables folder within this application: searches reuse the
-# index table instead of rebuilding it per query.
-_INDEXES: dict[tuple[str, str, str], str] = {}
-
-
-def _index_for(spark: SparkSession, root: str, kind: str, build) -> search.SearchIndex:
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), kind)
-    if key not in _INDEXES:
-        path = fresh_work_dir(spark, f"{kind}-index")
-        build(path)
-        _INDEXES[key] = path
-    return search.read_index(spark, _INDEXES[key])
-
-
 def findings_index(spark: SparkSession, root: str) -> search.SearchIndex:
-    """The findings index of a tables folder (written once per application)."""
-    return _index_for(spark, root, "findings", lambda path: search.write_index(_corpus(spark, root), path))
+    """A new index of the findings as the tables stand."""
+    path = fresh_work_dir(spark, "findings-index")
+    search.write_index(_corpus(spark, root), path)
+    return search.read_index(spark, path)
 
 
 def search_corpus_job(spark: SparkSession, root: str) -> DataFrame:
@@ -441,7 +417,7 @@ def classify_with_model_job(spark: SparkSession, root: str) -> DataFrame:
     labelled = t.doc_classify_raw.select("staged_file_path", "doc_type")
     training = staged_src.attach_text(t.staged_files, labelled, ingest.MAX_BROADCAST_DOCS) \
         .where(F.col("text").isNotNull())
-    model = classify.train_classifier(training, num_features=1 << 16, max_iter=15)
+    model = classify.train_classifier(training)
     pending = catalog.latest_copy(catalog.pending_classification(
         catalog.document_catalog(t.docs_chunks, t.file_hashes), t.doc_classify_raw))
     docs = staged_src.attach_text(t.staged_files, pending.select("file_id", "staged_file_path"),

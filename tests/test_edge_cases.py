@@ -170,11 +170,9 @@ def test_quarantine_reasons_in_order(spark):
 
 def test_hot_store_salting_gives_the_same_pairs(spark):
     """With a low hot-key threshold the busiest stores take the salted path; the
-    result must equal the DuckDB statement of the pairing."""
+    result must equal that of the plain join."""
     import os
 
-    from oracle import assert_matches, duck
-
     root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     t = structured.structured_tables(spark.read.schema(SCHEMAS["doc_extract_raw"])
                                      .parquet(os.path.join(root, "doc_extract_raw.parquet")))
@@ -183,4 +181,5 @@ def test_hot_store_salting_gives_the_same_pairs(spark):
     assert skew.hot_keys(t["inspection_findings"].where(F.col("severity").isin("Critical", "Major"))
                          .select("store_number", "severity", "finding_description").distinct(),
                          ["store_number"], 5)
-    assert_matches(pairs, duck(root), reports.CRITICAL_WITH_OPEN_ORDERS_SQL)
+    whole = reports.critical_with_open_orders(t["inspection_findings"], t["maintenance_orders"], hot_rows=10**9)
+    assert pairs.count() and sorted(map(tuple, pairs.collect()), key=repr) == sorted(map(tuple, whole.collect()), key=repr)
