@@ -72,9 +72,11 @@ class LandingStore:
 
 def plan_run(chunks: DataFrame, manifest: DataFrame, staged: DataFrame, classified: DataFrame,
              extracted: DataFrame, as_of: _dt.datetime, classify: bool = True,
-             model_version: str = RULES_MODEL_VERSION) -> DataFrame:
+             model_version: str = RULES_MODEL_VERSION, arrived_only: bool = False) -> DataFrame:
     """Everything one run appends, as one DataFrame with a ``role`` per row.
 
+    With ``arrived_only``, documents whose staged file is not in ``staged`` stay pending.
+
     Rows with ``new_class`` are classification rows; rows with ``extract`` are
     extraction rows. Each document is decoded and classified once.
     """
@@ -90,6 +92,8 @@ def plan_run(chunks: DataFrame, manifest: DataFrame, staged: DataFrame, classifi
     parts.append(pending.select("file_id", "file_name", "staged_file_path",
                                 F.col("doc_type").alias("stored_type"), F.lit(False).alias("new_class")))
     work = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    if arrived_only:
+        work = work.join(staged.select(F.col("path").alias("staged_file_path")), "staged_file_path", "left_semi")
     docs = attach_text(staged, work, MAX_BROADCAST_DOCS)
     label, rule_type = classify_text(F.col("text"))
     typed = docs.select("*", label.alias("classify_label"), rule_type.alias("rule_type"))
@@ -112,14 +116,15 @@ def plan_run(chunks: DataFrame, manifest: DataFrame, staged: DataFrame, classifi
 
 def run_ingest(store: LandingStore, chunks: DataFrame, manifest: DataFrame, staged: DataFrame,
                as_of: _dt.datetime | None = None, classify: bool = True,
-               model_version: str = RULES_MODEL_VERSION) -> dict[str, DataFrame]:
+               model_version: str = RULES_MODEL_VERSION, arrived_only: bool = False) -> dict[str, DataFrame]:
     """One scheduled run: append classification rows, then extraction rows, then the run
     history. Returns the appended rows of each landing table."""
     spark = store.spark
     as_of = as_of or _dt.datetime.now().replace(microsecond=0)
     classified = store.read("doc_classify_raw")
     extracted = store.read("doc_extract_raw")
-    planned = plan_run(chunks, manifest, staged, classified, extracted, as_of, classify, model_version)
+    planned = plan_run(chunks, manifest, staged, classified, extracted, as_of, classify, model_version,
+                       arrived_only)
     run_id = uuid.uuid4().hex[:16]
     run_dir = f"{store.append_root}/_runs/{run_id}"
     planned.write.mode("overwrite").parquet(run_dir)

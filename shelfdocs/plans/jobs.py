@@ -393,9 +393,9 @@ def stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
     """The ingest stream over the staged-files table as its stage; returns the
     classification rows appended once every staged file was consumed."""
     t = Tables(spark, root)
-    out = fresh_work_dir(spark, "stream-ingest")
-    return ingest_stream.stream_ingest(spark, root, out, t.docs_chunks, t.file_hashes, t.doc_classify_raw,
-                                       t.doc_extract_raw, path_glob="staged_files.parquet")
+    store = landing_store(spark, root, "stream-ingest")
+    return ingest_stream.stream_ingest(store, root, f"{store.append_root}/stream", t.docs_chunks, t.file_hashes,
+                                       path_glob="staged_files.parquet")
 
 
 def stream_refresh_tables_job(spark: SparkSession, root: str) -> DataFrame:

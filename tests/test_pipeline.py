@@ -78,24 +78,24 @@ def _split_parquet(src, folder, parts):
         pq.write_table(table.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
 
 
-def test_stream_ingest_equals_batch_across_batches_and_restart(spark, sf_small, scratch_dir):
+def test_stream_ingest_equals_batch_across_passes_and_restart(spark, sf_small, scratch_dir):
+    """Documents catalogued only after the stream started are ingested once, like the others."""
     t = Tables(spark, sf_small)
-    stage = f"{scratch_dir}/stage"
+    stage, out = f"{scratch_dir}/stage", f"{scratch_dir}/stream"
     _split_parquet(table_path(sf_small, "staged_files"), stage, 6)
-    out = f"{scratch_dir}/stream"
-    args = (t.docs_chunks, t.file_hashes, t.doc_classify_raw, t.doc_extract_raw)
-    q = ingest_stream.start_stream_ingest(spark, stage, out, *args, available_now=True, max_files_per_trigger=1)
-    q.awaitTermination()
-    # A restart over the same checkpoint, with one file rewritten in place under known paths.
+    store = _store(spark, sf_small, f"{scratch_dir}/landing")
+    early = t.docs_chunks.where(F.crc32("metadata.id") % 2 == 0)
+    first = ingest_stream.stream_ingest(store, stage, out, early, t.file_hashes, max_files_per_trigger=1)
+    first = {tuple(r)[:5] for r in first.collect()}
+    # A restart over the same checkpoint, with one file rewritten under known paths.
     pq.write_table(pq.read_table(os.path.join(stage, "part-000.parquet")), os.path.join(stage, "part-900.parquet"))
-    ingest_stream.stream_ingest(spark, stage, out, *args, max_files_per_trigger=2)
-    rows = ingest_stream.appended_rows(spark, out, "doc_classify_raw")
-    assert rows.count() == rows.select("file_id").distinct().count()
-    got = {tuple(r) for r in rows.select("file_id", "file_name", "staged_file_path", "doc_type",
-                                         "classify_label").collect()}
-    assert got == _expected_new(spark, sf_small)
-    ext = ingest_stream.appended_rows(spark, out, "doc_extract_raw")
-    assert ext.count() == ext.select("file_id").distinct().count()
+    second = ingest_stream.stream_ingest(store, stage, out, t.docs_chunks, t.file_hashes, max_files_per_trigger=2)
+    second = [tuple(r)[:5] for r in second.collect()]
+    assert first and second and first.isdisjoint(second) and len(second) == len(set(second))
+    assert first | set(second) == _expected_new(spark, sf_small)
+    # A batch run over the same landing tables finds nothing left to do.
+    after = ingest.run_ingest(store, t.docs_chunks, t.file_hashes, t.staged_files, AS_OF)
+    assert after["doc_classify_raw"].count() == 0 and after["doc_extract_raw"].count() == 0
 
 
 def test_stream_refresh_equals_batch(spark, sf_small, scratch_dir):
