@@ -350,9 +350,10 @@ def filtered_search_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chunk_index(spark: SparkSession, root: str) -> search.SearchIndex:
-    """The raw-chunk index of a tables folder (written once per application)."""
-    return _index_for(spark, root, "chunk",
-                      lambda path: search.write_chunk_index(Tables(spark, root).docs_chunks, path))
+    """A new index of the raw chunks as the table stands."""
+    path = fresh_work_dir(spark, "chunk-index")
+    search.write_chunk_index(Tables(spark, root).docs_chunks, path)
+    return search.read_index(spark, path)
 
 
 def acl_chunk_search_job(spark: SparkSession, root: str) -> DataFrame:
