@@ -11,9 +11,10 @@ crash between the classification and extraction appends heals on the next run
 from __future__ import annotations
 
 import datetime as _dt
+import time
 import uuid
+from collections.abc import Callable
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,12 +24,16 @@ from shelfdocs.operators.structured import STRUCTURED_CTES
 from shelfdocs.operators.classify import UNKNOWN, classify_text
 from shelfdocs.operators.extract import LANDING_COLUMNS, RULES_MODEL_VERSION, payload_json, scores_json
 from shelfdocs.sources.staged import attach_text
-from shelfdocs.sources.tables import SCHEMAS
+from shelfdocs.sources.tables import SCHEMAS, read_if_present
 
 # Work lists up to this many documents are broadcast into the staged-file scan, so
 # file content is never shuffled; larger backfills fall back to a shuffle join.
 MAX_BROADCAST_DOCS = 500_000
 
+# The extraction tasks of a scheduled run and the document type each one serves.
+EXTRACT_TASKS = {"extract_inspections": "INSPECTION", "extract_maintenance": "MAINTENANCE",
+                 "extract_incidents": "INCIDENT", "extract_planograms": "PLANOGRAM"}
+
 
 class LandingStore:
     """Landing and run-history tables: seed locations plus one appendable folder each."""
@@ -43,20 +48,11 @@ class LandingStore:
     def folder(self, name: str) -> str:
         return f"{self.append_root}/{name}"
 
-    def _appended(self, name: str) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(SCHEMAS[name]).parquet(self.folder(name)).select(
-                *[f.name for f in self.spark.createDataFrame([], SCHEMAS[name]).schema])
-        except AnalysisException:
-            return None
-
     def read(self, name: str) -> DataFrame:
         parts = [self.spark.read.schema(SCHEMAS[name]).parquet(p) for p in self.seeds.get(name, [])]
-        appended = self._appended(name)
-        if appended is not None:
-            parts.append(appended)
-        if not parts:
-            return self.spark.createDataFrame([], SCHEMAS[name])
+        appended = read_if_present(self.spark, self.folder(name), SCHEMAS[name])
+        columns = self.spark.createDataFrame([], SCHEMAS[name]).columns
+        parts.append(appended.select(*columns))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -114,52 +110,98 @@ def plan_run(chunks: DataFrame, manifest: DataFrame, staged: DataFrame, classifi
         F.lit(as_of).cast("timestamp_ntz").alias("run_ts"))
 
 
-def run_ingest(store: LandingStore, chunks: DataFrame, manifest: DataFrame, staged: DataFrame,
-               as_of: _dt.datetime | None = None, classify: bool = True,
-               model_version: str = RULES_MODEL_VERSION, arrived_only: bool = False) -> dict[str, DataFrame]:
-    """One scheduled run: append classification rows, then extraction rows, then the run
-    history. Returns the appended rows of each landing table."""
-    spark = store.spark
-    as_of = as_of or _dt.datetime.now().replace(microsecond=0)
-    classified = store.read("doc_classify_raw")
-    extracted = store.read("doc_extract_raw")
-    planned = plan_run(chunks, manifest, staged, classified, extracted, as_of, classify, model_version,
-                       arrived_only)
-    run_id = uuid.uuid4().hex[:16]
-    run_dir = f"{store.append_root}/_runs/{run_id}"
-    planned.write.mode("overwrite").parquet(run_dir)
-    result = spark.read.parquet(run_dir)
+def _write_plan(store: LandingStore, planned: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Compute a run's plan once; its classification rows and its extraction rows."""
+    run_dir = f"{store.append_root}/_runs/{uuid.uuid4().hex[:16]}"
+    planned.write.parquet(run_dir)
+    result = store.spark.read.parquet(run_dir)
     new_class = result.where("new_class").select(
         "file_id", "file_name", "staged_file_path", "doc_type", "classify_label",
         F.col("run_ts").alias("classify_ts"))
     new_ext = result.where("extract").select(
         "file_id", "file_name", F.col("staged_file_path").alias("relative_path"), "doc_type",
         "extracted", "scores", "extract_error", "model_version", F.col("run_ts").alias("extract_ts"))
-    if classify:
+    return new_class, new_ext.select(*LANDING_COLUMNS)
+
+
+def _succeeded(task: str, rows: int) -> tuple:
+    return task, "SUCCEEDED", None, None, rows
+
+
+def _failed(task: str, error: Exception) -> tuple:
+    return task, "FAILED", type(error).__name__, str(error), None
+
+
+def _record(store: LandingStore, as_of: _dt.datetime, outcomes: list[tuple]) -> DataFrame:
+    """Append one run-history row per (task, state, error code, error message, rows written)."""
+    first_id = time.time_ns() // 1000
+    now = _dt.datetime.now()
+    rows = store.spark.createDataFrame(
+        [(first_id + i, task, as_of, None if state == "SKIPPED" else now, state, code, message, written)
+         for i, (task, state, code, message, written) in enumerate(outcomes)], SCHEMAS["task_runs"])
+    store.append("task_runs", rows)
+    return rows
+
+
+def run_ingest(store: LandingStore, chunks: DataFrame, manifest: DataFrame, staged: DataFrame,
+               as_of: _dt.datetime | None = None, classify: bool = True,
+               model_version: str = RULES_MODEL_VERSION, arrived_only: bool = False) -> dict[str, DataFrame]:
+    """One run: append classification rows, then extraction rows, then the run history.
+    Returns the appended rows of each landing table. A run that fails is recorded with its
+    error, which is then raised."""
+    as_of = as_of or _dt.datetime.now().replace(microsecond=0)
+    task = "classify_docs" if classify else "extract_docs"
+    outcomes = []
+    try:
+        new_class, new_ext = _write_plan(store, plan_run(
+            chunks, manifest, staged, store.read("doc_classify_raw"), store.read("doc_extract_raw"), as_of,
+            classify, model_version, arrived_only))
+        if classify:
+            store.append("doc_classify_raw", new_class)
+            outcomes.append(_succeeded(task, new_class.count()))
+            task = "extract_docs"
+        store.append("doc_extract_raw", new_ext)
+        outcomes.append(_succeeded(task, new_ext.count()))
+    except Exception as error:
+        _record(store, as_of, [*outcomes, _failed(task, error)])
+        raise
+    _record(store, as_of, outcomes)
+    return {"doc_classify_raw": new_class, "doc_extract_raw": new_ext}
+
+
+def run_tasks(store: LandingStore, chunks: DataFrame, manifest: DataFrame, staged: DataFrame,
+              as_of: _dt.datetime | None = None, before_task: Callable[[str], None] | None = None,
+              model_version: str = RULES_MODEL_VERSION) -> DataFrame:
+    """One scheduled run as a tree of tasks: classification, then one extraction per type.
+
+    ``before_task`` is called with each task's name and may raise, for example when a model
+    cannot be reached. A task that fails writes nothing to the landing tables and is recorded
+    with its error; the other extractions go on, and a later run picks up what is missing.
+    When classification fails, the extractions are skipped. Returns the run-history rows.
+    """
+    as_of = as_of or _dt.datetime.now().replace(microsecond=0)
+    check = before_task or (lambda task: None)
+    try:
+        check("classify_docs")
+        new_class, new_ext = _write_plan(store, plan_run(
+            chunks, manifest, staged, store.read("doc_classify_raw"), store.read("doc_extract_raw"), as_of,
+            model_version=model_version))
+        classified = new_class.count()
         store.append("doc_classify_raw", new_class)
-    store.append("doc_extract_raw", new_ext)
-    store.append("task_runs", _run_history(result, as_of, classify))
-    return {"doc_classify_raw": new_class, "doc_extract_raw": new_ext.select(*LANDING_COLUMNS)}
-
-
-def _run_history(result: DataFrame, as_of: _dt.datetime, classify: bool) -> DataFrame:
-    """One run-history row per task of this run, with the rows it wrote."""
-    base = int(as_of.timestamp() * 1_000_000)
-    counts = result.agg(F.count_if("new_class").alias("classify_docs"),
-                        F.count_if("extract").alias("extract_docs"))
-    tasks = (["classify_docs"] if classify else []) + ["extract_docs"]
-    stacked = counts.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("i"), F.lit(t).alias("task_name"), F.col(t).alias("rows_written"))
-        for i, t in enumerate(tasks)])).alias("r"))
-    return stacked.select(
-        (F.lit(base) + F.col("r.i")).cast("bigint").alias("run_id"),
-        F.col("r.task_name").alias("task_name"),
-        F.lit(as_of).cast("timestamp_ntz").alias("scheduled_time"),
-        F.localtimestamp().cast("timestamp_ntz").alias("completed_time"),
-        F.lit("SUCCEEDED").alias("state"),
-        F.lit(None).cast("string").alias("error_code"),
-        F.lit(None).cast("string").alias("error_message"),
-        F.col("r.rows_written").cast("bigint").alias("rows_written"))
+    except Exception as error:
+        return _record(store, as_of, [_failed("classify_docs", error),
+                                      *[(task, "SKIPPED", None, None, None) for task in EXTRACT_TASKS]])
+    outcomes = [_succeeded("classify_docs", classified)]
+    for task, doc_type in EXTRACT_TASKS.items():
+        try:
+            check(task)
+            rows = new_ext.where(F.col("doc_type") == doc_type)
+            written = rows.count()
+            store.append("doc_extract_raw", rows)
+            outcomes.append(_succeeded(task, written))
+        except Exception as error:
+            outcomes.append(_failed(task, error))
+    return _record(store, as_of, outcomes)
 
 
 def refresh_tables(raw: DataFrame, out_dir: str) -> DataFrame:

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 
 from shelfdocs.functions.payload import DOC_TYPES
 from shelfdocs.operators import catalog, classify, extract, metrics, permissions, search, structured
-from shelfdocs.plans import briefing, findings_from_text, ingest, reports
+from shelfdocs.plans import briefing, findings_from_text, ingest, progress, reports, visits
 from shelfdocs.session import fresh_work_dir, ship_package
 from shelfdocs.sources import staged as staged_src
 from shelfdocs.sources.tables import Tables, table_path
-from shelfdocs.streaming import ingest_stream, refresh_stream, search_stream
+from shelfdocs.streaming import ingest_stream, live_add, refresh_stream, search_stream
 
 
 def run_time() -> _dt.datetime:
@@ -30,6 +30,13 @@ def _structured(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return structured.structured_tables(Tables(spark, root).doc_extract_raw)
 
 
+def _written(spark: SparkSession, rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written as a table under a fresh folder, and that table."""
+    path = fresh_work_dir(spark, purpose)
+    rows.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 # -- structured tables -------------------------------------------------------------
 
 def inspection_findings_job(spark: SparkSession, root: str) -> DataFrame:
@@ -134,7 +141,8 @@ def extraction_score_summary_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def quarantine_bad_extractions_job(spark: SparkSession, root: str) -> DataFrame:
-    return reports.quarantine_bad_extractions(Tables(spark, root).doc_extract_raw)
+    """Write the landing rows that fail validation to a quarantine table and return it."""
+    return _written(spark, reports.quarantine_bad_extractions(Tables(spark, root).doc_extract_raw), "quarantine")
 
 
 # -- stage, manifest and catalog ---------------------------------------------------
@@ -259,9 +267,7 @@ def rebuild_derived_job(spark: SparkSession, root: str) -> DataFrame:
 def library_documents(spark: SparkSession, root: str) -> DataFrame:
     """One row per (document, library path): the chunk table reduced once and written,
     so that a permission query scans the chunks once."""
-    path = fresh_work_dir(spark, "documents")
-    permissions.library_documents(Tables(spark, root).docs_chunks).write.parquet(path)
-    return spark.read.parquet(path)
+    return _written(spark, permissions.library_documents(Tables(spark, root).docs_chunks), "documents")
 
 
 def effective_groups_job(spark: SparkSession, root: str) -> DataFrame:
@@ -276,9 +282,11 @@ def group_permissions_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def document_readers_job(spark: SparkSession, root: str) -> DataFrame:
+    """Write the reader table that chunk search uses and return it."""
     t = Tables(spark, root)
-    return permissions.document_readers(t.docs_chunks, t.folder_grants, t.group_members, t.direct_grants,
-                                        library_documents(spark, root))
+    readers = permissions.document_readers(t.docs_chunks, t.folder_grants, t.group_members, t.direct_grants,
+                                           library_documents(spark, root))
+    return _written(spark, readers, "document-readers")
 
 
 def permission_audit_job(spark: SparkSession, root: str) -> DataFrame:
@@ -298,8 +306,9 @@ def documents_without_readers_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chunk_search_corpus_job(spark: SparkSession, root: str) -> DataFrame:
-    t = Tables(spark, root)
-    return permissions.chunk_search_corpus(t.docs_chunks, document_readers_job(spark, root))
+    """Write the chunks with their readers as a table and return it."""
+    corpus = permissions.chunk_search_corpus(Tables(spark, root).docs_chunks, document_readers_job(spark, root))
+    return _written(spark, corpus, "chunk-corpus")
 
 
 # -- search --------------------------------------------------------------------------
@@ -399,6 +408,14 @@ def stream_ingest_job(spark: SparkSession, root: str) -> DataFrame:
                                        path_glob="staged_files.parquet")
 
 
+def live_add_job(spark: SparkSession, root: str) -> DataFrame:
+    """Drop the staged-files table into the library; returns the structured rows per new document."""
+    t = Tables(spark, root)
+    store = landing_store(spark, root, "live-add")
+    return live_add.live_add(store, root, f"{store.append_root}/stream", t.docs_chunks, t.file_hashes,
+                             path_glob="staged_files.parquet")
+
+
 def stream_refresh_tables_job(spark: SparkSession, root: str) -> DataFrame:
     out = fresh_work_dir(spark, "stream-structured")
     return refresh_stream.stream_refresh_tables(spark, root, out, path_glob="doc_extract_raw.parquet")
@@ -447,3 +464,18 @@ def maintenance_cost_by_store_job(spark: SparkSession, root: str) -> DataFrame:
 
 def task_health_summary_job(spark: SparkSession, root: str) -> DataFrame:
     return reports.task_health_summary(Tables(spark, root).task_runs)
+
+
+def document_progress_job(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return progress.document_progress(t.docs_chunks, t.file_hashes, t.doc_classify_raw, t.doc_extract_raw)
+
+
+def extraction_accuracy_job(spark: SparkSession, root: str) -> DataFrame:
+    """Stored extractions against what the rules read from the staged files today."""
+    t = Tables(spark, root)
+    return progress.extraction_accuracy(t.doc_extract_raw, extract.extraction_landing(t.staged_files, run_time()))
+
+
+def inspection_follow_up_job(spark: SparkSession, root: str) -> DataFrame:
+    return visits.inspection_follow_up(Tables(spark, root).doc_extract_raw)

@@ -6,6 +6,7 @@ columns at the Parquet scan (``content`` is only read by jobs that decode files)
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
@@ -39,6 +40,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
+def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A Parquet table that may not have been written yet: empty when its path is missing.
+    Any other failure to open it is raised."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def read_paths(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
     """Read a table stored across several locations (a seed file plus appended folders)."""
     return spark.read.schema(SCHEMAS[name]).parquet(*paths)
