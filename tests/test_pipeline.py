@@ -4,12 +4,13 @@ import datetime as dt
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from shelfdocs.operators import catalog, classify, structured
+from shelfdocs.operators import catalog, classify, search, structured
 from shelfdocs.plans import ingest
 from shelfdocs.sources.tables import Tables, table_path
-from shelfdocs.streaming import ingest_stream, refresh_stream
+from shelfdocs.streaming import ingest_stream, live_add, refresh_stream
 
 AS_OF = dt.datetime(2026, 12, 31, 8, 0)
 SEEDS = ("doc_classify_raw", "doc_extract_raw", "task_runs")
@@ -110,3 +111,68 @@ def test_stream_refresh_equals_batch(spark, sf_small, scratch_dir):
         assert table.exceptAll(batch).count() == 0 and batch.exceptAll(table).count() == 0
     assert {r.table_name: r.row_count for r in streamed.collect()} == \
         {n: b(raw).count() for n, b in structured.BUILDERS.items()}
+
+
+def _ids(frame):
+    return sorted(r.file_id for r in frame.select("file_id").collect())
+
+
+def test_failed_task_leaves_its_rows_to_a_later_run(spark, sf_small, scratch_dir):
+    t = Tables(spark, sf_small)
+    store, whole = (_store(spark, sf_small, f"{scratch_dir}/{name}") for name in ("tasks", "whole"))
+
+    def down(task):
+        if task == "extract_incidents":
+            raise ConnectionError("model endpoint unavailable")
+
+    expected = ingest.run_ingest(whole, t.docs_chunks, t.file_hashes, t.staged_files, AS_OF)["doc_extract_raw"]
+    incidents = expected.where("doc_type = 'INCIDENT'")
+    first = {r.task_name: r for r in ingest.run_tasks(store, t.docs_chunks, t.file_hashes, t.staged_files, AS_OF, down).collect()}
+    failed = first["extract_incidents"]
+    assert (failed.state, failed.error_message, failed.rows_written) == ("FAILED", "model endpoint unavailable", None)
+    added = spark.read.parquet(store.folder("doc_extract_raw"))
+    assert _ids(added) == _ids(expected.where("doc_type <> 'INCIDENT'")) and incidents.count() > 0
+    second = {r.task_name: r.rows_written for r in
+              ingest.run_tasks(store, t.docs_chunks, t.file_hashes, t.staged_files, AS_OF).collect()}
+    assert second == {"classify_docs": 0, "extract_inspections": 0, "extract_maintenance": 0,
+                      "extract_incidents": incidents.count(), "extract_planograms": 0}
+    history = store.read("task_runs")
+    assert history.count() == t.task_runs.count() + 10 == history.select("run_id").distinct().count()
+
+
+def test_failed_classification_skips_the_rest_and_failed_runs_are_recorded(spark, sf_small, scratch_dir):
+    t = Tables(spark, sf_small)
+    store = _store(spark, sf_small, f"{scratch_dir}/landing", seeded=False)
+
+    def down(task):
+        raise TimeoutError("no answer")
+
+    runs = ingest.run_tasks(store, t.docs_chunks, t.file_hashes, t.staged_files, AS_OF, down).collect()
+    assert [r.state for r in runs] == ["FAILED"] + ["SKIPPED"] * 4
+    assert store.read("doc_classify_raw").count() == store.read("doc_extract_raw").count() == 0
+    with pytest.raises(Exception):
+        ingest.run_ingest(store, t.docs_chunks, t.file_hashes, t.staged_files.drop("content"), AS_OF)
+    last = store.read("task_runs").orderBy(F.desc("run_id")).first()
+    assert last.state == "FAILED" and "content" in last.error_message
+
+
+def test_files_dropped_in_reach_tables_and_index(spark, sf_small, scratch_dir):
+    t = Tables(spark, sf_small)
+    stage, out = f"{scratch_dir}/stage", f"{scratch_dir}/live"
+    _split_parquet(table_path(sf_small, "staged_files"), stage, 3)
+    store, batch = (_store(spark, sf_small, f"{scratch_dir}/{name}") for name in ("live-landing", "batch-landing"))
+    added = live_add.live_add(store, stage, out, t.docs_chunks, t.file_hashes, max_files_per_trigger=1).collect()
+    expected = ingest.run_ingest(batch, t.docs_chunks, t.file_hashes, t.staged_files, AS_OF)["doc_extract_raw"]
+    per_file = {}
+    for build in structured.BUILDERS.values():
+        for r in build(expected).select("file_id").collect():
+            per_file[r.file_id] = per_file.get(r.file_id, 0) + 1
+    assert {(r.file_id, r.doc_type, r.structured_rows) for r in added} == \
+        {(r.file_id, r.doc_type, per_file.get(r.file_id, 0)) for r in expected.collect()}
+    raw = store.read("doc_extract_raw")
+    for name, build in structured.BUILDERS.items():
+        assert spark.read.parquet(f"{out}/structured/{name}").count() == build(raw).count()
+    texts = search.search_corpus(*structured.structured_tables(raw).values()).where("search_text IS NOT NULL").count()
+    assert search.read_index(spark, f"{out}/findings-index").n_rows == texts
+    after = ingest.run_ingest(store, t.docs_chunks, t.file_hashes, t.staged_files, AS_OF)
+    assert after["doc_classify_raw"].count() == 0 and after["doc_extract_raw"].count() == 0
