@@ -28,3 +28,12 @@ def test_failing_documents_become_error_rows(spark):
     assert rows["a"].extract_error is None and '"severity": "LOW"' in rows["a"].extracted
     assert rows["b"].extracted is None and "no text" in rows["b"].extract_error
     assert rows["c"].extracted is None and rows["c"].extract_error is not None
+
+
+def test_labelled_lines_of_a_work_order():
+    """A made-up work order with its labels between bars."""
+    text = "MAINTENANCE WORK ORDER\nWO-7  |  Priority: HIGH  |  Status: OPEN\nLocation: Store #1004 -- Reno, NV\nCategory: HVAC"
+    read = extract.labelled_field_model(extract.MODEL_LABELS)("MAINTENANCE", text)
+    assert {k: v for k, v in read.items() if v} == {
+        "store_number": "#1004", "store_location": "Reno, NV", "wo_number": "WO-7", "priority": "HIGH",
+        "status": "OPEN", "category": "HVAC"}
