@@ -89,24 +89,31 @@ def group_permissions(chunks: DataFrame, grants: DataFrame, members: DataFrame,
     return groups.join(people, "group_name", "inner").select("file_id", "email").distinct()
 
 
+def _folder_readers(docs: DataFrame, grants: DataFrame, members: DataFrame) -> DataFrame:
+    """(folder, emails): the people whom a folder's governing groups let in, one row per folder."""
+    people = broadcast_if_small(_members(members), MAX_BROADCAST_ROWS)
+    return (_folder_groups(docs, grants).join(people, "group_name", "inner")
+            .groupBy("folder").agg(F.collect_set("email").alias("emails")))
+
+
 def _reader_lists(chunks: DataFrame, grants: DataFrame, members: DataFrame, direct: DataFrame,
                   docs: DataFrame | None = None) -> DataFrame:
-    """(file_id, user_emails, full_name) per document: one shuffle keyed on the document.
+    """(file_id, user_emails, full_name) per document.
 
-    Document marker rows, group readers and direct readers are unioned and grouped
-    once; direct grants on ids that are not documents drop out because their group
-    has no marker row.
+    Group members are resolved once per folder, so a group of all staff adds one list
+    per document and not one row per document and member. Direct grants on ids that
+    are not documents drop out because their group has no document row.
     """
     docs = docs if docs is not None else library_documents(chunks)
-    marker = docs.select("file_id", F.lit(None).cast("string").alias("email"), "full_name",
-                         F.lit(True).alias("is_doc"))
-    via_groups = group_permissions(chunks, grants, members, docs).select(
-        "file_id", "email", F.lit(None).cast("string").alias("full_name"), F.lit(False).alias("is_doc"))
-    via_direct = direct.select("file_id", normalize_email(F.col("email")).alias("email"),
-                               F.lit(None).cast("string").alias("full_name"), F.lit(False).alias("is_doc"))
-    grouped = (marker.unionByName(via_groups).unionByName(via_direct)
+    via_groups = docs.join(_folder_readers(docs, grants, members), "folder", "left").select(
+        "file_id", "emails", "full_name", F.lit(True).alias("is_doc"))
+    via_direct = (direct.select("file_id", normalize_email(F.col("email")).alias("email"))
+                  .where(F.col("email").isNotNull())
+                  .select("file_id", F.array("email").alias("emails"),
+                          F.lit(None).cast("string").alias("full_name"), F.lit(False).alias("is_doc")))
+    grouped = (via_groups.unionByName(via_direct)
                .groupBy("file_id")
-               .agg(F.array_sort(F.collect_set("email")).alias("user_emails"),
+               .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_set("emails")))).alias("user_emails"),
                     F.min("full_name").alias("full_name"),
                     F.max("is_doc").alias("is_doc")))
     return grouped.where("is_doc").drop("is_doc")

@@ -13,21 +13,16 @@ from pyspark.sql import functions as F
 
 # A key is hot when one side holds at least this many rows for it.
 DEFAULT_HOT_ROWS = 2_000_000
-# Upper bound on the number of hot keys kept on the driver (their count is bounded
-# by total rows / DEFAULT_HOT_ROWS anyway).
-MAX_HOT_KEYS = 1000
 
 
 def hot_keys(df: DataFrame, keys: list[str], hot_rows: int) -> list[tuple]:
-    """Keys with at least ``hot_rows`` rows; a bounded, partially aggregated lookup."""
+    """Keys with at least ``hot_rows`` rows: at most one for every ``hot_rows`` rows of ``df``."""
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
     counts = (df.where(not_null)
               .groupBy(*keys).count()
-              .where(F.col("count") >= hot_rows)
-              .orderBy(F.desc("count"))
-              .limit(MAX_HOT_KEYS))
+              .where(F.col("count") >= hot_rows))
     return [tuple(r[k] for k in keys) for r in counts.collect()]
 
 

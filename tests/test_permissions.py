@@ -39,3 +39,22 @@ def test_own_grants_replace_inherited_ones(spark):
     assert audit["Shared Documents/Inspections/West"].governing_folder == "Shared Documents/Inspections"
     assert not audit["Shared Documents/Inspections/West"].has_own_grants
     assert audit["Shared Documents/Inspections"].member_count == 1
+
+
+def test_a_document_known_by_two_names_keeps_the_readers_of_both_folders(spark):
+    # Invented library, groups and people used only for this test.
+    chunks = spark.createDataFrame([
+        ({"id": "d1", "fullName": "A/a.pdf", "lastModified": TS}, 0, "t", TS),
+        ({"id": "d1", "fullName": "B/a.pdf", "lastModified": TS}, 1, "t", TS),
+        ({"id": "d2", "fullName": "loose.pdf", "lastModified": TS}, 0, "t", TS)], SCHEMAS["docs_chunks"])
+    grants = spark.createDataFrame([("A", "Left", "Read", TS), ("B", "Right", "Read", TS)],
+                                   SCHEMAS["folder_grants"])
+    members = spark.createDataFrame([
+        ("Left", "i:1", "ann@corp.example", "Ann"), ("Right", "i:1", "ann@corp.example", "Ann"),
+        ("Right", "i:2", "bo@corp.example", "Bo")], SCHEMAS["group_members"])
+    direct = spark.createDataFrame([
+        ("d1", "Ann@corp.example", "Read", TS), ("d1", "al@corp.example", "Read", TS), ("d2", None, "Read", TS)],
+        SCHEMAS["direct_grants"])
+    readers = {r.file_id: list(r.user_emails) for r in
+               permissions.document_readers(chunks, grants, members, direct).collect()}
+    assert readers == {"d1": ["al@corp.example", "ann@corp.example", "bo@corp.example"], "d2": []}
