@@ -10,8 +10,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, functions as F
 
-#: Known sentences by identifier, as they read after normalisation: lower case, letters and
-#: digits alone, single spaces.
+#: Known sentences by identifier, as they read after cutting and normalisation: lower case,
+#: letters and digits alone, single spaces. Colons, semicolons and "v." end a sentence too.
 SENTENCES: dict[str, str] = {
     # Notices that name a licence
     "apache-notice": "licensed under the apache license version 2 0",
@@ -28,22 +28,31 @@ SENTENCES: dict[str, str] = {
     "cc-by-sa-notice": "licensed under cc by sa 4 0",
     "cc0-notice": "licensed under cc0 1 0",
     "bsd-notice": "licensed under the bsd license",
-    "mpl-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "mpl-notice": "this source code form is subject to the terms of the mozilla public license v",
+    "mpl-notice-version": "this source code form is subject to the terms of the mozilla public license v 2 0",
     # The Apache header
     "apache-compliance": "you may not use this file except in compliance with the license",
     "apache-copy": "you may obtain a copy of the license at",
     "apache-as-is": "unless required by applicable law or agreed to in writing software distributed under the "
                     "license is distributed on an as is basis without warranties or conditions of any kind either "
                     "express or implied",
-    # The GPL header
+    # The GPL header, with a semicolon, a colon or a comma after "free software" and "Foundation"
+    "gpl-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                 "published by the free software foundation",
+    "gpl3-version": "either version 3 of the license or at your option any later version",
+    "gpl2-version": "either version 2 of the license or at your option any later version",
+    "gpl3-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                  "published by the free software foundation either version 3 of the license or at your option any "
+                  "later version",
+    "gpl2-terms": "you can redistribute it and or modify it under the terms of the gnu general public license as "
+                  "published by the free software foundation either version 2 of the license or at your option any "
+                  "later version",
     "gpl-free": "this program is free software you can redistribute it and or modify it under the terms of the gnu "
                 "general public license as published by the free software foundation either version 3 of the "
                 "license or at your option any later version",
     "gpl-free-2": "this program is free software you can redistribute it and or modify it under the terms of the "
                   "gnu general public license as published by the free software foundation either version 2 of the "
                   "license or at your option any later version",
-    "gpl-warranty": "this program is distributed in the hope that it will be useful but without any warranty "
-                    "without even the implied warranty of merchantability or fitness for a particular purpose",
     # The MIT text
     "permission-conditions": "the above copyright notice and this permission notice shall be included in all copies "
                              "or substantial portions of the software",
@@ -68,8 +77,10 @@ SENTENCES: dict[str, str] = {
 RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("Apache-2.0", ("apache-notice-the", "apache-compliance", "apache-as-is")),
     ("Apache-2.0", ("apache-compliance", "apache-copy", "apache-as-is")),
-    ("GPL-3.0-or-later", ("gpl-free", "gpl-warranty")),
-    ("GPL-2.0-or-later", ("gpl-free-2", "gpl-warranty")),
+    ("GPL-3.0-or-later", ("gpl3-terms",)),
+    ("GPL-3.0-or-later", ("gpl-terms", "gpl3-version")),
+    ("GPL-2.0-or-later", ("gpl2-terms",)),
+    ("GPL-2.0-or-later", ("gpl-terms", "gpl2-version")),
     ("MIT", ("permission-conditions", "permission-as-is")),
     ("BSD-2-Clause", ("bsd-grant", "bsd-source", "bsd-binary")),
     ("ISC", ("isc-grant",)),
@@ -89,12 +100,14 @@ RULES: tuple[tuple[str, tuple[str, ...]], ...] = (
     ("CC-BY-4.0", ("cc-by-notice",)),
     ("CC0-1.0", ("cc0-notice",)),
     ("MPL-2.0", ("mpl-notice",)),
+    ("MPL-2.0", ("mpl-notice-version",)),
     ("BSD", ("bsd-notice",)),
 )
 
-#: The ends of sentences: closing marks before white space, and the ends of lines.
+#: The ends of sentences: closing marks before white space, and the ends of lines or paragraphs.
+#: A line of comment marks alone ends a paragraph as an empty one does.
 _SENTENCE_END = r"[.!?:;]+(?=[\s\"')*/#]|$)|\n"
-_PARAGRAPH_SENTENCE_END = r"[.!?:;]+(?=[\s\"')*/#]|$)|\n\s*\n"
+_PARAGRAPH_SENTENCE_END = r"[.!?:;]+(?=[\s\"')*/#]|$)|\n[\s*/#]*\n"
 
 
 def _normal_sentences(text: Column, ends: str) -> Column:

@@ -139,6 +139,35 @@ def test_licences(spark):
     assert {r.doc_id: r.licences for r in found.collect()} == {k: names for k, _, names in texts}
 
 
+def test_licence_headers_as_published(spark):
+    gpl = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU General "
+           "Public License as published by\nthe Free Software Foundation{} either version {} of the License, or\n(at your "
+           "option) any later version.\n\nThis program is distributed in the hope that it will be useful,\nbut WITHOUT ANY "
+           "WARRANTY; without even the implied warranty of\nMERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the\n"
+           "GNU General Public License for more details.")
+    headers = {
+        "GPL-3.0-or-later": gpl.format(":", ",", 3), "GPL-2.0-or-later": gpl.format(";", ";", 2),
+        "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy of the "
+                   "MPL was not distributed with this\nfile, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\");\nyou may not use this file except in "
+                      "compliance with the License.\nYou may obtain a copy of the License at\n\n    "
+                      "http://www.apache.org/licenses/LICENSE-2.0\n\nUnless required by applicable law or agreed to in "
+                      "writing, software\ndistributed under the License is distributed on an \"AS IS\" BASIS,\nWITHOUT "
+                      "WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied.",
+        "ISC": "Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is "
+               "hereby granted, provided that the above\ncopyright notice and this permission notice appear in all copies.",
+        "BSD-2-Clause": "Redistribution and use in source and binary forms, with or without\nmodification, are permitted "
+                        "provided that the following conditions are met:\n\n1. Redistributions of source code must retain "
+                        "the above copyright notice, this\n   list of conditions and the following disclaimer.\n\n2. "
+                        "Redistributions in binary form must reproduce the above copyright notice,\n   this list of "
+                        "conditions and the following disclaimer in the documentation\n   and/or other materials provided "
+                        "with the distribution."}
+    comment = lambda text: "/*\n * Copyright (C) 2020 A. Writer\n *\n * " + text.replace("\n", "\n * ") + "\n */\nint x;"
+    rows = [(name, form(text)) for name, text in headers.items() for form in (str, comment)]
+    found = license_scan.scan_licences(spark.createDataFrame(rows, "doc_id string, text string")).collect()
+    assert len(found) == 12 and all(r.licences == [r.doc_id] for r in found), found
+
+
 def test_learned_judges_on_held_out_rows(spark, sf_mid):
     docs, labels = (spark.read.parquet(f"{sf_mid}/{t}.parquet") for t in ("documents", "labels"))
     score = quality_classifier.train_quality_classifier(docs)
