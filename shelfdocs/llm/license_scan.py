@@ -117,18 +117,21 @@ def _normal_sentences(text: Column, ends: str) -> Column:
 
 
 def sentence_ids(text: Column, sentences: dict[str, str], ends: str) -> Column:
-    """Identifiers of the known sentences of a text, in order."""
+    """Identifiers of the known sentences of a text, in order and with repeats."""
     known = F.create_map(*(F.lit(x) for key, words in sentences.items() for x in (words, key)))
     # Most sentences are not known: they go before the map is searched.
-    texts = F.array(*map(F.lit, sorted(sentences.values())))
-    found = F.array_intersect(_normal_sentences(text, ends), texts)
+    texts = sorted(sentences.values())
+    found = F.filter(_normal_sentences(text, ends), lambda sentence: sentence.isin(texts))
     return F.transform(found, lambda sentence: F.element_at(known, sentence))
 
 
 def matches(ids: Column, sequence: tuple[str, ...]) -> Column:
     """Whether identifiers occur in this order, others between them or not."""
-    line = F.concat(F.lit(" "), F.array_join(ids, " "), F.lit(" "))
-    return line.rlike(" " + " (?:.* )?".join(sequence) + " ")
+    if len(sequence) == 1:
+        return F.array_contains(ids, sequence[0])
+    wanted = F.array(*map(F.lit, sequence))
+    met = F.aggregate(ids, F.lit(0), lambda n, found: F.when(found == F.get(wanted, n), n + 1).otherwise(n))
+    return met == len(sequence)
 
 
 def scan_licences(docs: DataFrame, sentences: dict[str, str] = SENTENCES,

@@ -134,7 +134,9 @@ def test_licences(spark):
            "AND NONINFRINGEMENT.")
     texts = [(1, mit, ["MIT"]), (2, "Words.\nLicensed under the Apache License, Version 2.0.\nMore", ["Apache-2.0"]),
              (3, "A licence is a paper.", []), (4, None, []), (5, "", []),
-             (6, "Released under the MIT License. Licensed under CC BY-NC 4.0.", ["MIT", "CC-BY-NC-4.0"])]
+             (6, "Released under the MIT License. Licensed under CC BY-NC 4.0.", ["MIT", "CC-BY-NC-4.0"]),
+             # The last sentence also stands before the whole text.
+             (7, mit.split("\n\n")[1] + "\n\n" + mit, ["MIT"]), (8, "\n\n".join(mit.split("\n\n")[::-1]), [])]
     found = license_scan.scan_licences(spark.createDataFrame(texts, "doc_id long, text string, licences array<string>"))
     assert {r.doc_id: r.licences for r in found.collect()} == {k: names for k, _, names in texts}
 
