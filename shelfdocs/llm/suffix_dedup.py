@@ -1,9 +1,11 @@
-"""Repeated passages by a sparse suffix array over words.
+"""Repeated passages by suffixes with equal beginnings.
 
-Only suffixes that start at a seed are kept. Sorted, the suffix that a given one shares most
-words with stands next to it, so comparing neighbours finds the longest match of each, and
-groups of thousands of equal passages need no pairs. Matches are extended to the left from
-there. Any passage of 50 words holds a seed, so none is missed for lack of a suffix.
+In a sorted array of all suffixes of the texts, a passage of ``least`` words that occurs more than
+once is a group of neighbours that begin with the same ``least`` words. Such groups are found by
+a hash of these words, without sorting and without pairs, however many texts have a passage.
+
+Any run of ``least`` words holds a seed, and equal runs hold the same one. So only suffixes with
+a seed near their start that occurs elsewhere are looked at; no other can have an equal.
 """
 
 from __future__ import annotations
@@ -14,90 +16,64 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from shelfdocs.llm.passages import common_prefix, shared_seeds, sketched, spans_of_documents, word_pieces
-from shelfdocs.llm.tables import materialise
-
-_ORDER = ["key", "right", "left", "digest", "place"]
-_SUFFIX = "key long, right binary, left binary, digest long, place int"
-
+from shelfdocs.llm.passages import shared_seeds, sketched, spans_of_documents
+from shelfdocs.llm.tables import materialise, on_workers
+from shelfdocs.llm.words import text_bytes, window_hashes, word_ids
 
-def _compare(least: int, before: int):
-    """Compare neighbours in a sorted partition.
 
-    Returns spans of matches, and the partition's first and last suffix, which have their
-    other neighbour in another partition.
-    """
+def _beginnings(least: int, length: int):
+    """Hash of the first ``least`` words of each suffix that holds one of the given seeds in them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from pyspark import TaskContext
-
-        part, last, first = TaskContext.get().partitionId(), None, True
         for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = pa.Table.from_batches([batch.select(_ORDER)])
-            if first:
-                yield _edge(rows.slice(0, 1), part, 0)
-                first = False
-            rows = pa.concat_tables([last, rows]) if last is not None else rows
-            last = rows.slice(rows.num_rows - 1)
-            yield _spans(rows, least, before)
-        if last is not None:
-            yield _edge(last, part, 1)
+            for digest, text, places in zip(*(batch.column(c) for c in ("digest", "text", "places"))):
+                hashes = window_hashes(word_ids(text_bytes(text.as_py()).split()), least)
+                seeds = places.values.to_numpy()
+                # How many seeds begin to count, and cease to, at each word.
+                steps = np.zeros(len(hashes) + least, np.int64)
+                np.add.at(steps, np.maximum(seeds - (least - length), 0), 1)
+                np.add.at(steps, seeds + 1, -1)
+                at = np.flatnonzero(np.cumsum(steps)[:len(hashes)])
+                yield pa.record_batch({"start_words": pa.array(hashes[at].view(np.int64)),
+                                       "digest": pa.array(np.full(len(at), digest.as_py(), np.int64)),
+                                       "place": pa.array(at.astype(np.int32))})
 
     return run
 
 
-def _spans(rows: pa.Table, least: int, before: int) -> pa.RecordBatch:
-    """Both places of each match of two neighbours that is long enough."""
-    key, digest, place = (rows[c].to_numpy() for c in ("key", "digest", "place"))
-    pairs = np.flatnonzero(key[1:] == key[:-1])
-    left, right = (rows[c].take(pa.array(np.r_[pairs, pairs + 1])).to_pylist() for c in ("left", "right"))
-    n = len(pairs)
-    back = common_prefix(left[:n], left[n:], before)
-    ahead = common_prefix(right[:n], right[n:], least)
-    good = back + ahead >= least
-    at = np.r_[pairs[good], pairs[good] + 1]
-    start, end = place[at] - np.tile(back[good], 2), place[at] + np.tile(ahead[good], 2)
-    empty = {f.name: pa.nulls(len(at), f.type) for f in rows.schema if f.name in ("key", "right", "left", "place")}
-    return _row(empty | {"digest": pa.array(digest[at], pa.int64()), "start": pa.array(start, pa.int32()),
-                         "end": pa.array(end, pa.int32()), "rank": pa.nulls(len(at), pa.int64())})
-
-
-def _edge(row: pa.Table, part: int, side: int) -> pa.RecordBatch:
-    columns = {c: row[c].combine_chunks() for c in _ORDER}
-    return _row(columns | {"start": pa.nulls(1, pa.int32()), "end": pa.nulls(1, pa.int32()),
-                           "rank": pa.array([2 * part + side], pa.int64())})
+def _spans(least: int):
+    """Join neighbouring places, sorted by text, to spans of words."""
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            digest, place = batch.column("digest").to_numpy(), batch.column("place").to_numpy()
+            if not len(place):
+                continue
+            first = np.flatnonzero(np.r_[True, (digest[1:] != digest[:-1]) | (place[1:] > place[:-1] + 1)])
+            last = np.r_[first[1:], len(place)] - 1
+            yield pa.record_batch({"digest": pa.array(digest[first]), "start": pa.array(place[first]),
+                                   "end": pa.array(place[last] + np.int32(least))})
 
-def _row(columns: dict[str, pa.Array]) -> pa.RecordBatch:
-    return pa.record_batch({c: columns[c] for c in (*_ORDER, "start", "end", "rank")})
+    return run
 
 
 def repeated_passages(docs: DataFrame, least: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of at least ``least`` words that occur word for word more than once.
 
-    Returns ``doc_id, first_word, n_words`` for each; overlapping ones are joined. Where
-    a suffix's neighbour agrees with it for longer to the right but for less to the left than
-    a text further on, up to half of ``least`` words at a passage's border may be left out. Repeats within one document count. Null, empty and shorter texts have none. A
-    repeated row is a copy of its document. An empty table gives an empty result.
+    Returns ``doc_id, first_word, n_words`` for each; overlapping ones are joined. Repeats within
+    one document count. Null, empty and shorter texts have none. A repeated row is a copy of its
+    document. An empty table gives an empty result.
     """
     length = least // 2
-    window = least - length + 1
-    sketches = sketched(docs, length, window, id_col, text_col)
-    wanted = (shared_seeds(sketches).select("key", "digest", "place").distinct())
-    wanted = materialise(wanted, "shared-suffixes")
-    pieces = word_pieces(docs, wanted.select("digest", "place", F.lit(window).alias("before"),
-                                             F.lit(least).alias("after")).distinct(), text_col)
-    # The first words of a suffix decide its seed, so equal seeds stand together anyway.
-    suffixes = materialise(pieces.select(F.xxhash64(F.substring("right", 1, 4 * length)).alias("key"),
-                                         "right", "left", "digest", "place"), "suffixes")
-    shape = f"{_SUFFIX}, start int, end int, rank long"
-    compared = materialise(
-        suffixes.repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-        .mapInArrow(_compare(least, window), shape), "suffix-matches")
-    # Two suffixes for each partition.
-    edges = compared.where("rank is not null").repartition(1).sortWithinPartitions("rank").select(*_ORDER)
-    across = edges.mapInArrow(_compare(least, window), shape)
-    spans = compared.union(across).where("start is not null").select("digest", "start", "end")
+    sketches = sketched(docs, length, least - length + 1, id_col, text_col)
+    wanted = (shared_seeds(sketches).select("digest", "place").groupBy("digest")
+              .agg(F.collect_set("place").alias("places")))
+    texts = (on_workers(docs).select(F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
+             .join(wanted, "digest").dropDuplicates(["digest"]).select("digest", "text", "places"))
+    suffixes = materialise(texts.mapInArrow(_beginnings(least, length), "start_words long, digest long, place int"),
+                           "suffixes")
+    repeated = suffixes.groupBy("start_words").agg(F.count("*").alias("n")).where("n > 1").select("start_words")
+    places = (suffixes.join(repeated, "start_words").select("digest", "place")
+              .repartition("digest").sortWithinPartitions("digest", "place"))
+    spans = materialise(places.mapInArrow(_spans(least), "digest long, start int, end int"), "repeated-spans")
     return spans_of_documents(sketches, spans, least)
