@@ -14,6 +14,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -90,7 +91,7 @@ def piece_encoder(path: str) -> Encoder:
 
 def _tokens(encoder: Encoder, ids: list[list[int]]) -> pd.DataFrame:
     """Tokens of several documents laid end to end, with their byte ranges."""
-    flat = np.fromiter((k for row in ids for k in row), np.int64, sum(map(len, ids)))
+    flat = np.fromiter(chain.from_iterable(ids), np.int64, sum(map(len, ids)))
     ends = encoder.lengths[flat].cumsum()
     return pd.DataFrame({"document": np.repeat(np.arange(len(ids)), list(map(len, ids))),
                          "start": ends - encoder.lengths[flat], "end": ends, "id": flat, "place": np.arange(len(flat))})
