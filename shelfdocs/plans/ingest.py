@@ -22,6 +22,8 @@ from shelfdocs.operators import catalog as cat
 from shelfdocs.operators import structured
 from shelfdocs.operators.structured import STRUCTURED_CTES
 from shelfdocs.operators.classify import UNKNOWN, classify_text
+from shelfdocs.operators.months import (LANDED, Digests, changed_months, in_months, landed_month, month_digests,
+                                        remember, remembered, replace_months)
 from shelfdocs.operators.extract import LANDING_COLUMNS, RULES_MODEL_VERSION, payload_json, scores_json
 from shelfdocs.sources.staged import attach_text
 from shelfdocs.sources.tables import SCHEMAS, read_if_present
@@ -30,6 +32,9 @@ from shelfdocs.sources.tables import SCHEMAS, read_if_present
 # file content is never shuffled; larger backfills fall back to a shuffle join.
 MAX_BROADCAST_DOCS = 500_000
 
+# What tells landed extraction rows apart, short of their payload.
+LANDING_IDENTITY = ["file_id", "file_name", "relative_path", "doc_type", "model_version", "extract_ts"]
+
 # The extraction tasks of a scheduled run and the document type each one serves.
 EXTRACT_TASKS = {"extract_inspections": "INSPECTION", "extract_maintenance": "MAINTENANCE",
                  "extract_incidents": "INCIDENT", "extract_planograms": "PLANOGRAM"}
@@ -222,6 +227,33 @@ def refresh_tables(raw: DataFrame, out_dir: str) -> DataFrame:
     return counts
 
 
+def landing_digests(raw: DataFrame) -> Digests:
+    """What has landed, month by month; reads the rows' names and times but no payload.
+
+    A landed row is never changed in place: a new reading of a document has a new time.
+    """
+    return month_digests(raw.withColumn(LANDED, landed_month(F.col("extract_ts"))), LANDING_IDENTITY)
+
+
+def refresh_changed_tables(raw: DataFrame, out_dir: str, digests: Digests | None = None) -> list[int]:
+    """Bring the four structured tables up to date and return the months that were renewed.
+
+    The tables under ``out_dir`` are partitioned by the month their landing rows landed in.
+    Only months whose landing rows differ from those of the last refresh are computed, from
+    the landing rows of those months alone; so a pass costs what has changed, and rows taken
+    out of the landing table leave the tables too. The tables always equal a full rebuild.
+    """
+    spark, out_dir = raw.sparkSession, out_dir.rstrip("/")
+    digests = landing_digests(raw) if digests is None else digests
+    months = changed_months(digests, remembered(spark, f"{out_dir}/refreshed_months"))
+    if months:
+        rows = in_months(raw, months, "extract_ts")
+        for name, build in structured.BUILDERS.items():
+            replace_months(build(rows).withColumn(LANDED, landed_month(F.col("extract_ts"))), f"{out_dir}/{name}", months)
+        remember(spark, digests, f"{out_dir}/refreshed_months")
+    return months
+
+
 # DuckDB statement of the row counts refresh_tables writes.
 REFRESH_TABLES_SQL = STRUCTURED_CTES + """
 SELECT 'inspection_findings' AS table_name, count(*) AS row_count FROM inspection_findings

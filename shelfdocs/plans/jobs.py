@@ -314,9 +314,7 @@ def chunk_search_corpus_job(spark: SparkSession, root: str) -> DataFrame:
 # -- search --------------------------------------------------------------------------
 
 def _corpus(spark: SparkSession, root: str) -> DataFrame:
-    t = _structured(spark, root)
-    return search.search_corpus(t["inspection_findings"], t["maintenance_orders"],
-                                t["incident_reports"], t["planogram_findings"])
+    return search.search_corpus(*_structured(spark, root).values())
 
 
 def findings_index(spark: SparkSession, root: str) -> search.SearchIndex:
@@ -378,17 +376,14 @@ def refresh_index_job(spark: SparkSession, root: str) -> DataFrame:
     """Index the landing rows extracted before the split time, then refresh the index
     with the rest; returns the refreshed term statistics."""
     raw = Tables(spark, root).doc_extract_raw
-    early = raw.where(F.col("extract_ts") < F.lit(REFRESH_SPLIT))
-    late = raw.where(~(F.col("extract_ts") < F.lit(REFRESH_SPLIT)) | F.col("extract_ts").isNull())
 
     def corpus_of(rows: DataFrame) -> DataFrame:
-        t = structured.structured_tables(rows)
-        return search.search_corpus(t["inspection_findings"], t["maintenance_orders"],
-                                    t["incident_reports"], t["planogram_findings"])
+        return search.search_corpus(*structured.structured_tables(rows).values(), with_month=True)
 
     path = fresh_work_dir(spark, "findings-index")
-    search.write_index(corpus_of(early), path)
-    return search.refresh_index(spark, path, corpus_of(late))
+    search.write_index(corpus_of(raw.where(F.col("extract_ts") < F.lit(REFRESH_SPLIT))), path)
+    search.refresh_index(corpus_of(raw), path)
+    return search.read_index(spark, path).terms
 
 
 def store_briefing_job(spark: SparkSession, root: str) -> DataFrame:
