@@ -48,18 +48,33 @@ PAYLOAD_DDL = {
 }
 
 
-_STRICT = {"allowSingleQuotes": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "end of payload"
+
+# Everything up to a number outside quoted strings, and that number.
+_NUMBER = r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)(-?[0-9][0-9.eE+-]*+)'
 
 
 def is_json(col: Column) -> Column:
     """True when the whole text is one JSON value: the parser ignores what follows a value,
-    but not inside an array."""
-    return F.size(F.from_json(F.concat(F.lit("["), col, F.lit("]")), "array<string>", _STRICT)) == 1
+    but not inside an array, where the text must be followed by the mark put behind it."""
+    parts = F.from_json(F.concat(F.lit("["), col, F.lit(f', "{_END}"]')), "array<string>", _STRICT)
+    return (F.size(parts) == 2) & (F.element_at(parts, -1) == _END)
+
+
+def parse_json(col: Column, schema: str) -> Column:
+    """A JSON object as a struct of ``schema``; all fields NULL where the text is not one.
+
+    Numbers read as strings keep the digits they are written with (the parser itself would turn
+    ``1004.50`` into ``1004.5``), so they are quoted first; a number inside a nested value that
+    is read as text is quoted there too.
+    """
+    return F.from_json(F.when(is_json(col), F.regexp_replace(col, _NUMBER, '$1"$2"')), schema, _STRICT)
 
 
 def parse_payload(col: Column, doc_type: str) -> Column:
     """The payload of one document type as a struct (all fields NULL when unparseable)."""
-    return F.from_json(F.when(is_json(col), col), PAYLOAD_DDL[doc_type], _STRICT)
+    return parse_json(col, PAYLOAD_DDL[doc_type])
 
 
 def strip_hash(col: Column) -> Column:

@@ -2,12 +2,13 @@
 
 The semantic model names each table's plain-column dimensions (with synonyms,
 scoped per table) and its measures. ``metric_query`` answers any measures by any
-dimensions of one table; ``related_metrics`` puts all seven store measures side by
+dimensions of one table; ``cross_table_metrics`` puts measures of several tables side by
 side without the fan-out a row-level join on store would cause.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 class Measure:
     name: str
     synonyms: tuple[str, ...]
-    build: object  # () -> Column, an aggregate expression
+    build: Callable[[Column], Column]  # an aggregate over the rows that a condition holds for
 
 
 @dataclass(frozen=True)
@@ -42,12 +43,12 @@ class TableModel:
         raise KeyError(f"unknown measure {name!r} for table {self.name}")
 
 
-def _count_rows() -> Column:
-    return F.count(F.lit(1))
+def _count_rows(applies: Column) -> Column:
+    return F.count_if(applies)
 
 
-def _count_when(cond: Column) -> Column:
-    return F.sum(F.when(cond, 1).otherwise(0)).cast("bigint")
+def _count_where(column: str, value: str) -> Callable[[Column], Column]:
+    return lambda applies: F.count_if(applies & (F.col(column) == value))
 
 
 # Dimension names and synonyms of the semantic model, per table.
@@ -67,7 +68,7 @@ MODELS = {
          "corrective_action": ("action", "fix", "remedy")},
         [Measure("FINDING_COUNT", ("number of findings", "total findings"), _count_rows),
          Measure("INSPECTION_COUNT", ("number of inspections",),
-                 lambda: F.count_distinct(F.col("file_id")))]),
+                 lambda applies: F.count_distinct(F.when(applies, F.col("file_id"))))]),
     "maintenance_orders": TableModel(
         "maintenance_orders",
         {"file_id": (), "file_name": (),
@@ -84,7 +85,7 @@ MODELS = {
          "status": ("open/closed", "state")},
         [Measure("ORDER_COUNT", ("number of work orders", "total orders"), _count_rows),
          Measure("OPEN_ORDER_COUNT", ("open orders", "backlog"),
-                 lambda: _count_when(F.col("status") == "OPEN"))]),
+                 _count_where("status", "OPEN"))]),
     "incident_reports": TableModel(
         "incident_reports",
         {"file_id": (), "file_name": (), "store_number": _STORE, "store_location": _CITY,
@@ -108,7 +109,7 @@ MODELS = {
          "finding_description": ("finding", "issue")},
         [Measure("FINDING_COUNT", ("number of findings",), _count_rows),
          Measure("NON_COMPLIANT_COUNT", ("violations", "non-compliant findings"),
-                 lambda: _count_when(F.col("compliance_status") == "NON-COMPLIANT"))]),
+                 _count_where("compliance_status", "NON-COMPLIANT"))]),
 }
 
 
@@ -126,35 +127,75 @@ def metric_query(table: DataFrame, table_name: str, dimensions: list[str], measu
     df = table
     for name, value in (filters or {}).items():
         df = df.where(F.col(model.resolve_dimension(name)) == F.lit(value))
-    aggs = [m.build().cast("bigint").alias(m.name.lower()) for m in chosen]
+    aggs = [m.build(F.lit(True)).cast("bigint").alias(m.name.lower()) for m in chosen]
     return df.groupBy(*dims).agg(*aggs)
 
 
-def related_metrics(inspection: DataFrame, maintenance: DataFrame, incident: DataFrame,
-                    planogram: DataFrame) -> DataFrame:
-    """All seven store measures, one row per non-NULL store.
+#: Tables related by these columns; a query may combine measures of tables that share one.
+RELATED_BY = {"store_number": ("inspection_findings", "maintenance_orders", "incident_reports", "planogram_findings")}
+
+
+@dataclass(frozen=True)
+class TableMeasure:
+    """A measure of one table, by name or synonym, over rows with the given dimension values."""
+
+    table: str
+    measure: str
+    filters: dict[str, str] = field(default_factory=dict)
+    name: str | None = None  # of the result column; the measure's own name by default
 
-    Each table is aggregated to one row per store first (map-side partial
-    aggregation), then the four small results are combined with one union and one
-    more aggregation, so no row-level join on store ever multiplies the measures.
+
+def cross_table_metrics(tables: dict[str, DataFrame], measures: Iterable[TableMeasure],
+                        by: str = "store_number") -> DataFrame:
+    """Measures of several related tables side by side, one row per value of ``by``.
+
+    Each table is read once and reduced to one row per value, with a filter of its own for
+    each measure; the small results are then put together with a union and one more
+    aggregation. So no measure is multiplied by the rows of another table, and adding a
+    measure changes no other one. A value appears if any measure has a row for it after its
+    filter; measures without rows there are 0. Unknown tables, measures, dimensions and
+    relationships raise ``KeyError``; two measures under one name raise ``ValueError``.
     """
-    measures = ["finding_count", "inspection_count", "order_count", "open_order_count",
-                "incident_count", "planogram_finding_count", "non_compliant_count"]
-
-    def per_store(df: DataFrame, **aggs: Column) -> DataFrame:
-        out = df.where(F.col("store_number").isNotNull()).groupBy("store_number").agg(
-            *[c.cast("bigint").alias(n) for n, c in aggs.items()])
-        return out.select("store_number", *[
-            (F.col(m) if m in aggs else F.lit(0).cast("bigint")).alias(m) for m in measures])
-
-    parts = [
-        per_store(inspection, finding_count=_count_rows(),
-                  inspection_count=F.count_distinct("file_id")),
-        per_store(maintenance, order_count=_count_rows(),
-                  open_order_count=_count_when(F.col("status") == "OPEN")),
-        per_store(incident, incident_count=_count_rows()),
-        per_store(planogram, planogram_finding_count=_count_rows(),
-                  non_compliant_count=_count_when(F.col("compliance_status") == "NON-COMPLIANT")),
-    ]
-    combined = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
-    return combined.groupBy("store_number").agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+    chosen: dict[str, list[tuple[str, Column, Column]]] = {}
+    names = []
+    for wanted in measures:
+        if wanted.table not in RELATED_BY.get(by, ()):
+            raise KeyError(f"{wanted.table!r} has no relationship by {by!r}")
+        model = MODELS[wanted.table]
+        measure = model.resolve_measure(wanted.measure)
+        applies = F.lit(True)
+        for dimension, value in wanted.filters.items():
+            applies = applies & F.coalesce(F.col(model.resolve_dimension(dimension)) == F.lit(value), F.lit(False))
+        names.append(wanted.name or measure.name.lower())
+        chosen.setdefault(wanted.table, []).append((names[-1], measure.build(applies), applies))
+    if len({n.lower() for n in [*names, by]}) != len(names) + 1:
+        raise ValueError(f"measures need names of their own: {', '.join(names)}")
+    combined = None
+    for table, columns in chosen.items():
+        any_applies = columns[0][2]
+        for _, _, applies in columns[1:]:
+            any_applies = any_applies | applies
+        own = {name for name, _, _ in columns}
+        part = (tables[table].where(F.col(by).isNotNull() & any_applies).groupBy(by)
+                .agg(*[value.cast("bigint").alias(name) for name, value, _ in columns])
+                .select(by, *[F.col(n) if n in own else F.lit(None).cast("bigint").alias(n) for n in names]))
+        combined = part if combined is None else combined.unionByName(part)
+    if combined is None:
+        raise ValueError("no measure was asked for")
+    return combined.groupBy(by).agg(*[F.coalesce(F.sum(n), F.lit(0)).alias(n) for n in names])
+
+
+#: The store measures that are shown side by side.
+STORE_MEASURES = (
+    TableMeasure("inspection_findings", "FINDING_COUNT"), TableMeasure("inspection_findings", "INSPECTION_COUNT"),
+    TableMeasure("maintenance_orders", "ORDER_COUNT"), TableMeasure("maintenance_orders", "OPEN_ORDER_COUNT"),
+    TableMeasure("incident_reports", "INCIDENT_COUNT"),
+    TableMeasure("planogram_findings", "FINDING_COUNT", name="planogram_finding_count"),
+    TableMeasure("planogram_findings", "NON_COMPLIANT_COUNT"))
+
+
+def related_metrics(inspection: DataFrame, maintenance: DataFrame, incident: DataFrame,
+                    planogram: DataFrame) -> DataFrame:
+    """All seven store measures, one row per non-NULL store."""
+    tables = dict(zip(RELATED_BY["store_number"], (inspection, maintenance, incident, planogram)))
+    return cross_table_metrics(tables, STORE_MEASURES)

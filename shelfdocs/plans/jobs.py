@@ -115,6 +115,14 @@ def related_metrics_job(spark: SparkSession, root: str) -> DataFrame:
                                    t["incident_reports"], t["planogram_findings"])
 
 
+def cross_table_metrics_job(spark: SparkSession, root: str) -> DataFrame:
+    """Per store: inspections with Critical findings, open refrigeration orders, planogram violations."""
+    return metrics.cross_table_metrics(_structured(spark, root), [
+        metrics.TableMeasure("inspection_findings", "number of inspections", {"level": "Critical"}),
+        metrics.TableMeasure("maintenance_orders", "backlog", {"trade": "Refrigeration"}),
+        metrics.TableMeasure("planogram_findings", "violations")])
+
+
 def metric_query_job(spark: SparkSession, root: str) -> DataFrame:
     """High-priority work orders and open work orders by store and category."""
     orders = _structured(spark, root)["maintenance_orders"]

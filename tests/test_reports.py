@@ -2,6 +2,7 @@
 
 import pytest
 
+from shelfdocs.operators import metrics
 from shelfdocs.plans import reports
 
 
@@ -53,3 +54,75 @@ def test_findings_with_open_orders(findings, orders):
                        (("Critical", "no exit sign"), ("Major", "blocked door")) for order in ("WO-1", "WO-3")]
     coded = set(_rows(reports.violations_with_open_orders(findings, orders)))
     assert coded == {row[:5] for row in serious} | {("1002", "Violation 3-501.16", "warm milk", "WO-4", "Cooling")}
+
+
+def test_listings_are_sorted(spark):
+    def listing(report, columns, rows):
+        return _rows(report(spark.createDataFrame(rows, ", ".join(f"{c} string" for c in columns))))
+
+    assert listing(reports.inspection_listing, ["store_number", "inspection_date", "severity", "finding_description", "file_id"], [
+        (None, "May 1", "Minor", "dust", "a"), ("2", "May 1", "Minor", "dust", "b"), ("1", "May 2", "Major", "wire", "c"),
+        ("1", "May 1", None, "x", "d")]) == [
+        ("1", "May 1", None, "x"), ("1", "May 2", "Major", "wire"), ("2", "May 1", "Minor", "dust"), (None, "May 1", "Minor", "dust")]
+    assert listing(reports.maintenance_listing, ["wo_number", "store_number", "category", "priority", "status"], [
+        ("WO-1", "1", "HVAC", "HIGH", "OPEN"), ("WO-3", "1", "HVAC", "MEDIUM", "OPEN"), ("WO-2", "1", "HVAC", "MEDIUM", None),
+        ("WO-0", None, None, None, None)]) == [
+        ("WO-2", "1", "HVAC", "MEDIUM", None), ("WO-3", "1", "HVAC", "MEDIUM", "OPEN"), ("WO-1", "1", "HVAC", "HIGH", "OPEN"),
+        ("WO-0", None, None, None, None)]
+    assert listing(reports.incident_listing, ["store_number", "incident_type", "severity", "incident_date"], [
+        ("2", "Slip", "LOW", "May 1"), ("1", "Fire", "HIGH", "May 3"), ("1", "Slip", "LOW", None), ("1", "Fall", None, "May 1")]) == [
+        ("1", "Fire", "HIGH", "May 3"), ("1", "Slip", "LOW", None), ("2", "Slip", "LOW", "May 1"), ("1", "Fall", None, "May 1")]
+    assert listing(reports.non_compliant_listing, ["store_number", "department", "overall_compliance", "compliance_status",
+                                                   "finding_description"], [
+        ("1", "Dairy", "70%", "NON-COMPLIANT", "gap"), ("1", "Dairy", "70%", "COMPLIANT", "fine"), ("1", "Dairy", "70%", None, "?")
+    ]) == [("1", "Dairy", "70%", "NON-COMPLIANT", "gap")]
+
+
+def test_store_risk_summary(spark):
+    columns = "file_id string, store_number string, severity string"
+    inspections = spark.createDataFrame([("a", "1", "Critical"), ("a", "1", "Major"), ("b", "1", "Minor"), ("c", "2", "major"),
+                                         (None, "2", "Critical"), ("d", None, "Major")], columns)
+    incidents = spark.createDataFrame([("e", "1", "HIGH"), ("e", "1", "HIGH"), ("f", "3", "LOW")], columns)
+    expected = [("1", 3, 2), (None, 1, 1), ("2", 1, 0), ("3", 1, 0)]
+    for summary in (reports.store_risk_summary, reports.approx_store_risk_summary):
+        assert sorted(_rows(summary(inspections, incidents)), key=repr) == sorted(expected, key=repr)
+        assert [r[2] for r in _rows(summary(inspections, incidents))] == [2, 1, 0, 0]
+
+
+@pytest.fixture(scope="module")
+def related(spark):
+    """Made-up rows of the four related tables."""
+    frame = lambda columns, *rows: spark.createDataFrame(list(rows), ", ".join(f"{c} string" for c in columns.split()))
+    return {
+        "inspection_findings": frame("file_id store_number severity", ("a", "1", "Critical"), ("a", "1", "Critical"),
+                                     ("b", "1", "critical"), ("c", "2", "Minor"), (None, "2", "Critical"), ("d", None, "Critical")),
+        "maintenance_orders": frame("store_number category status", ("1", "HVAC", "OPEN"), ("3", "HVAC", "CLOSED"),
+                                    ("1", None, "OPEN"), ("4", "Doors", "OPEN")),
+        "incident_reports": frame("store_number severity", ("5", "LOW"),),
+        "planogram_findings": frame("store_number compliance_status", ("1", "COMPLIANT"), ("6", "NON-COMPLIANT")),
+    }
+
+
+def test_measures_of_related_tables_side_by_side(related):
+    measure = metrics.TableMeasure
+    wanted = [measure("inspection_findings", "Number of inspections", {"LEVEL": "Critical"}),
+              measure("maintenance_orders", "backlog", {"trade": "HVAC"}), measure("maintenance_orders", "total orders", name="orders")]
+    found = metrics.cross_table_metrics(related, wanted)
+    assert found.columns == ["store_number", "inspection_count", "open_order_count", "orders"]
+    assert sorted(_rows(found)) == [("1", 1, 1, 2), ("2", 0, 0, 0), ("3", 0, 0, 1), ("4", 0, 0, 1)]
+    # A measure counts the same whatever stands beside it.
+    alone = {r[0]: r[1] for r in _rows(metrics.cross_table_metrics(related, wanted[:1]))}
+    assert alone == {"1": 1, "2": 0}
+
+
+@pytest.mark.parametrize("table, name, filters", [
+    ("inspection_findings", "backlog", {}), ("inspection_findings", "FINDING_COUNT", {"trade": "HVAC"}), ("orders", "backlog", {})])
+def test_unknown_measures_tables_and_dimensions_are_errors(related, table, name, filters):
+    with pytest.raises(KeyError):
+        metrics.cross_table_metrics(related, [metrics.TableMeasure(table, name, filters)])
+
+
+def test_measures_under_one_name_are_an_error(related):
+    twice = [metrics.TableMeasure("inspection_findings", "FINDING_COUNT"), metrics.TableMeasure("planogram_findings", "FINDING_COUNT")]
+    with pytest.raises(ValueError, match="names of their own"):
+        metrics.cross_table_metrics(related, twice)
