@@ -8,13 +8,14 @@ labels earlier runs stored, for libraries whose titles do not follow the layouts
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, IDF, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfdocs.functions.text import title_line
+from shelfdocs.session import fresh_work_dir
 from shelfdocs.sources.staged import decode_text, file_id_of
 
 # The classifier's labels and the document type each maps to.
@@ -121,20 +122,18 @@ def train_classifier(training: DataFrame, text_col: str = "text", label_col: str
     """
     prepared = training.select(_model_text(F.col(text_col)).alias("model_text"),
                                F.col(label_col).alias("label_str"))
-    indexer = StringIndexer(inputCol="label_str", outputCol="label", handleInvalid="keep")
-    stages = [
-        RegexTokenizer(inputCol="model_text", outputCol="words", pattern=r"[^\p{L}\p{N}_]+",
-                       toLowercase=True),
-        HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features),
-        IDF(inputCol="tf", outputCol="features"),
-        indexer,
-        LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter,
-                           regParam=1e-4, family="multinomial"),
-    ]
-    fitted = Pipeline(stages=stages).fit(prepared)
-    labels = fitted.stages[3].labels
-    decoder = IndexToString(inputCol="prediction", outputCol="predicted_doc_type", labels=labels)
-    return PipelineModel(stages=fitted.stages + [decoder])
+    words = RegexTokenizer(inputCol="model_text", outputCol="words", pattern=r"[^\p{L}\p{N}_]+", toLowercase=True)
+    counts = HashingTF(inputCol="words", outputCol="tf", numFeatures=num_features)
+    # Every fitting step reads these word counts; the files themselves are decoded once.
+    path = fresh_work_dir(training.sparkSession, "word-counts")
+    counts.transform(words.transform(prepared)).select("label_str", "tf").write.parquet(path)
+    rows = training.sparkSession.read.parquet(path)
+    weights = IDF(inputCol="tf", outputCol="features").fit(rows)
+    labels = StringIndexer(inputCol="label_str", outputCol="label", handleInvalid="keep").fit(rows)
+    model = LogisticRegression(featuresCol="features", labelCol="label", maxIter=max_iter, regParam=1e-4,
+                               family="multinomial").fit(labels.transform(weights.transform(rows)))
+    decoder = IndexToString(inputCol="prediction", outputCol="predicted_doc_type", labels=labels.labels)
+    return PipelineModel(stages=[words, counts, weights, model, decoder])
 
 
 def classify_with_model(docs: DataFrame, model: PipelineModel, text_col: str = "text",

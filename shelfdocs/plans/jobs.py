@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfdocs.functions.payload import DOC_TYPES
-from shelfdocs.operators import catalog, classify, extract, metrics, permissions, search, structured
+from shelfdocs.operators import catalog, classify, extract, metrics, models, permissions, search, structured
 from shelfdocs.plans import briefing, findings_from_text, ingest, progress, reports, visits
 from shelfdocs.session import fresh_work_dir, ship_package
 from shelfdocs.sources import staged as staged_src
@@ -447,16 +447,14 @@ def classify_with_model_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def extract_with_model_job(spark: SparkSession, root: str) -> DataFrame:
-    """Run a labelled-line model over every classified document of a known type."""
+    """Run a model that reads lines over every classified document of a known type."""
     t = Tables(spark, root)
     typed = catalog.latest_copy(t.doc_classify_raw.where(F.col("doc_type").isin(*DOC_TYPES))
                                 .select("file_id", "file_name", "staged_file_path", "doc_type").distinct())
     docs = staged_src.attach_text(t.staged_files, typed, ingest.MAX_BROADCAST_DOCS) \
         .withColumnRenamed("staged_file_path", "relative_path")
-    fields = {f: extract.MODEL_LABELS[f] for f in extract.MODEL_LABELS}
     ship_package(spark)
-    return extract.extract_with_model(docs, lambda: extract.labelled_field_model(fields), run_time(),
-                                      "labelled-lines-1")
+    return models.extract_with_model(docs, lambda: models.read_lines, run_time(), "lines-1")
 
 
 # -- further reports -----------------------------------------------------------------

@@ -1,11 +1,18 @@
 """Trained classification and caller-supplied extraction models."""
 
 import datetime as dt
+import json
 
-from shelfdocs.operators import catalog, classify, extract
+import pytest
+from pyspark.sql import functions as F
+
+from shelfdocs.operators import catalog, classify, extract, models
 from shelfdocs.plans import jobs
 from shelfdocs.sources.tables import Tables
 
+AS_OF = dt.datetime(2026, 1, 1)
+DOCS = "file_id string, file_name string, relative_path string, doc_type string, text string"
+
 
 def test_trained_classifier_agrees_with_title_rule(spark, sf_mid):
     predicted = {r.file_id: r.doc_type for r in jobs.classify_with_model_job(spark, sf_mid).collect()}
@@ -17,23 +24,56 @@ def test_trained_classifier_agrees_with_title_rule(spark, sf_mid):
     assert len(predicted) == len(pending) and sum(agree) / len(agree) >= 0.9
 
 
-def test_failing_documents_become_error_rows(spark):
-    docs = spark.createDataFrame(
-        [("a", "a.pdf", "a_a.pdf", "INCIDENT", "Severity: LOW\nReported By: Kim"), ("b", "b.pdf", "b_b.pdf", "INCIDENT", "  "),
-         ("c", "c.pdf", "c_c.pdf", "INCIDENT", None)],
-        "file_id string, file_name string, relative_path string, doc_type string, text string")
-    model = extract.labelled_field_model({"severity": [], "reported_by": []})
-    rows = {r.file_id: r for r in extract.extract_with_model(docs, lambda: model, dt.datetime(2026, 1, 1),
-                                                              "test-1").collect()}
-    assert rows["a"].extract_error is None and '"severity": "LOW"' in rows["a"].extracted
-    assert rows["b"].extracted is None and "no text" in rows["b"].extract_error
-    assert rows["c"].extracted is None and rows["c"].extract_error is not None
-
-
-def test_labelled_lines_of_a_work_order():
-    """A made-up work order with its labels between bars."""
-    text = "MAINTENANCE WORK ORDER\nWO-7  |  Priority: HIGH  |  Status: OPEN\nLocation: Store #1004 -- Reno, NV\nCategory: HVAC"
-    read = extract.labelled_field_model(extract.MODEL_LABELS)("MAINTENANCE", text)
-    assert {k: v for k, v in read.items() if v} == {
-        "store_number": "#1004", "store_location": "Reno, NV", "wo_number": "WO-7", "priority": "HIGH",
-        "status": "OPEN", "category": "HVAC"}
+def _docs(spark, rows):
+    return spark.createDataFrame([(k, f"{k}.pdf", f"{k}_{k}.pdf", doc_type, text) for k, doc_type, text in rows], DOCS)
+
+
+def test_one_bad_document_costs_one_row(spark):
+    """Made-up documents, one of which breaks the model's whole call."""
+    def model(doc_type, texts):
+        if "poison" in texts:
+            raise RuntimeError("cannot read this")
+        return [{"store_number": t, "unasked": 1} for t in texts]
+
+    rows = [(str(k), "INCIDENT" if k % 2 else "PLANOGRAM", "poison" if k == 13 else f"#{k}") for k in range(40)]
+    rows += [("none", "INCIDENT", None), ("odd", "LETTER", "text")]
+    found = {r.file_id: r for r in models.extract_with_model(_docs(spark, rows), lambda: model, AS_OF, "m").collect()}
+    errors = {k: r.extract_error for k, r in found.items() if r.extract_error}
+    assert errors == {"13": "RuntimeError: cannot read this", "none": "no_text", "odd": "unknown_type"}
+    assert all((r.extracted is None) == (k in errors) for k, r in found.items()) and len(found) == 42
+    assert json.loads(found["4"].extracted) == dict.fromkeys(extract.PLANOGRAM_FIELDS) | {
+        "store_number": "#4", "findings": {"Status": [], "Description": []}}
+
+
+def test_failing_batches_are_halved():
+    calls = []
+
+    def model(doc_type, texts):
+        calls.append(len(texts))
+        return [{"severity": float("nan") if t == "5" else t} for t in texts if t != "9"]
+
+    answers = models.answer_each(model, "INCIDENT", [str(k) for k in range(64)], size=64)
+    assert [k for k, a in enumerate(answers) if isinstance(a, Exception)] == [5, 9]
+    assert [json.loads(a)["severity"] for k, a in enumerate(answers) if k not in (5, 9)] == [str(k) for k in range(64) if k not in (5, 9)]
+    assert len(calls) < 25
+
+
+@pytest.mark.parametrize("answer", [None, "text", [1]])
+def test_answers_that_are_no_payload_are_errors(answer):
+    assert isinstance(models.answer_each(lambda t, texts: [answer], "INCIDENT", ["x"])[0], TypeError)
+
+
+def test_reading_lines_gives_what_the_rules_give(spark, sf_mid):
+    """Every field of every staged document, findings and sections included."""
+    rules = extract.extraction_landing(Tables(spark, sf_mid).staged_files, AS_OF)
+    text = F.col("content").cast("string")
+    docs = rules.where("extracted is not null").join(
+        Tables(spark, sf_mid).staged_files.select(F.col("path").alias("relative_path"), text.alias("text")), "relative_path")
+    read = {r.relative_path: r for r in models.extract_with_model(docs, lambda: models.read_lines, AS_OF, "m").collect()}
+    fields = wrong = 0
+    for r in docs.select("relative_path", "extracted").collect():
+        mine, theirs = json.loads(read[r.relative_path].extracted), json.loads(r.extracted)
+        assert mine.keys() == theirs.keys()
+        fields += len(theirs)
+        wrong += sum(mine[k] != theirs[k] for k in theirs)
+    assert fields > 1000 and wrong <= 0.01 * fields, (wrong, fields)
