@@ -8,6 +8,8 @@ per-document work is one equi-join against a small, broadcastable table.
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -96,6 +98,27 @@ def _folder_readers(docs: DataFrame, grants: DataFrame, members: DataFrame) -> D
             .groupBy("folder").agg(F.collect_set("email").alias("emails")))
 
 
+class Access(NamedTuple):
+    """Who may read what, by folder: far smaller than a list of readers per document."""
+
+    documents: DataFrame
+    """(file_id, folder) of every document."""
+    folders: DataFrame
+    """(folder, email) of everyone whom a folder's governing groups let in."""
+    direct: DataFrame
+    """(file_id, email) of users granted on single documents."""
+
+
+def library_access(chunks: DataFrame, grants: DataFrame, members: DataFrame, direct: DataFrame,
+                   docs: DataFrame | None = None) -> Access:
+    """The access that ``document_readers`` lists document by document."""
+    docs = docs if docs is not None else library_documents(chunks)
+    people = broadcast_if_small(_members(members), MAX_BROADCAST_ROWS)
+    return Access(docs.select("file_id", "folder").distinct(),
+                  _folder_groups(docs, grants).join(people, "group_name").select("folder", "email").distinct(),
+                  direct.select("file_id", normalize_email(F.col("email")).alias("email")).where("email is not null").distinct())
+
+
 def _reader_lists(chunks: DataFrame, grants: DataFrame, members: DataFrame, direct: DataFrame,
                   docs: DataFrame | None = None) -> DataFrame:
     """(file_id, user_emails, full_name) per document.

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from shelfdocs.functions.payload import strip_hash
 from shelfdocs.operators import metrics, search
+from shelfdocs.operators.permissions import Access
 from shelfdocs.operators.skew import broadcast_if_small
 
 
@@ -26,7 +27,7 @@ def document_stores(tables: dict[str, DataFrame]) -> DataFrame:
     return out.where(F.col("store_number").isNotNull()).distinct()
 
 
-def store_briefing(tables: dict[str, DataFrame], chunk_index: search.SearchIndex, readers: DataFrame,
+def store_briefing(tables: dict[str, DataFrame], chunk_index: search.SearchIndex, access: Access,
                    requests: DataFrame) -> DataFrame:
     """One row per request with a store filter: store measures and readable passages."""
     reqs = (requests.where(F.col("filter_store").isNotNull())
@@ -37,7 +38,7 @@ def store_briefing(tables: dict[str, DataFrame], chunk_index: search.SearchIndex
     allowed = (store_docs.join(broadcast_if_small(reqs.select("request_id", "store_number"),
                                                   search.MAX_BROADCAST_REQUEST_ROWS), "store_number")
                .select("request_id", "file_id"))
-    hits = search.acl_chunk_search(chunk_index, readers, reqs, allowed=allowed)
+    hits = search.acl_chunk_search(chunk_index, access, reqs, allowed=allowed)
     passages = (hits.groupBy("request_id")
                 .agg(F.array_sort(F.collect_list(F.struct("rank", "row_id", "full_name", "chunk", "score")))
                      .alias("passages")))

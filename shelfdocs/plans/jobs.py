@@ -325,10 +325,10 @@ def _corpus(spark: SparkSession, root: str) -> DataFrame:
     return search.search_corpus(*_structured(spark, root).values())
 
 
-def findings_index(spark: SparkSession, root: str) -> search.SearchIndex:
+def findings_index(spark: SparkSession, root: str, trigrams: str = "all") -> search.SearchIndex:
     """A new index of the findings as the tables stand."""
     path = fresh_work_dir(spark, "findings-index")
-    search.write_index(_corpus(spark, root), path)
+    search.write_index(_corpus(spark, root), path, trigrams=trigrams)
     return search.read_index(spark, path)
 
 
@@ -352,8 +352,8 @@ def vector_search_job(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_vector_search_job(spark: SparkSession, root: str) -> DataFrame:
-    return search.vector_search(findings_index(spark, root), Tables(spark, root).search_requests,
-                                max_df_fraction=search.APPROX_MAX_DF_FRACTION)
+    return search.approx_vector_search(findings_index(spark, root, trigrams="sketch"),
+                                       Tables(spark, root).search_requests)
 
 
 def hybrid_search_job(spark: SparkSession, root: str) -> DataFrame:
@@ -371,10 +371,15 @@ def chunk_index(spark: SparkSession, root: str) -> search.SearchIndex:
     return search.read_index(spark, path)
 
 
-def acl_chunk_search_job(spark: SparkSession, root: str) -> DataFrame:
+def library_access(spark: SparkSession, root: str) -> permissions.Access:
     t = Tables(spark, root)
-    return search.acl_chunk_search(chunk_index(spark, root), document_readers_job(spark, root),
-                                   t.search_requests)
+    return permissions.library_access(t.docs_chunks, t.folder_grants, t.group_members, t.direct_grants,
+                                      library_documents(spark, root))
+
+
+def acl_chunk_search_job(spark: SparkSession, root: str) -> DataFrame:
+    return search.acl_chunk_search(chunk_index(spark, root), library_access(spark, root),
+                                   Tables(spark, root).search_requests)
 
 
 REFRESH_SPLIT = _dt.datetime(2026, 7, 1)
@@ -397,7 +402,7 @@ def refresh_index_job(spark: SparkSession, root: str) -> DataFrame:
 def store_briefing_job(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return briefing.store_briefing(_structured(spark, root), chunk_index(spark, root),
-                                   document_readers_job(spark, root), t.search_requests)
+                                   library_access(spark, root), t.search_requests)
 
 
 # -- streaming -----------------------------------------------------------------------
