@@ -49,9 +49,3 @@ def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
     it to a shuffle join (with adaptive execution re-planning from runtime sizes)."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
-
-
-def broadcast_if_bounded(df: DataFrame, bound_rows: int, max_rows: int) -> DataFrame:
-    """Mark ``df`` for broadcast when a known upper bound on its rows (for example
-    requests x result limit) is within ``max_rows``; no extra job is run."""
-    return F.broadcast(df) if bound_rows <= max_rows else df

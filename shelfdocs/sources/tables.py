@@ -51,11 +51,6 @@ def read_if_present(spark: SparkSession, path: str, schema: str) -> DataFrame:
         return spark.createDataFrame([], schema)
 
 
-def read_paths(spark: SparkSession, name: str, paths: list[str]) -> DataFrame:
-    """Read a table stored across several locations (a seed file plus appended folders)."""
-    return spark.read.schema(SCHEMAS[name]).parquet(*paths)
-
-
 class Tables:
     """Lazy accessor for the tables of one library folder: ``Tables(spark, root).staged_files``."""
 
