@@ -113,10 +113,10 @@ def clean_chances(votes: np.ndarray, counts: np.ndarray, rounds: int = 100) -> t
 
 
 def train_quality_classifier(docs: DataFrame, training_rows: int = TRAINING_ROWS,
-                             text_col: str = "text") -> Callable[[DataFrame], DataFrame]:
+                             text_col: str = "text", score_col: str = "quality") -> Callable[[DataFrame], DataFrame]:
     """Learn from a collection what its junk looks like.
 
-    Returns a function that adds ``quality``, the chance from 0 to 1 that a document is
+    Returns a function that adds ``score_col``, the chance from 0 to 1 that a document is
     clean, to a DataFrame with the same text column. The rules' accuracies come from all
     documents; the scorer is trained on about ``training_rows`` of them. Texts without a
     word are quality 0. Without any text with a word, every other text is quality 1.
@@ -127,7 +127,7 @@ def train_quality_classifier(docs: DataFrame, training_rows: int = TRAINING_ROWS
     # At most 3 to the power of the number of rules rows.
     combinations = seen.groupBy("votes").count().orderBy("votes").collect()
     if not combinations:
-        return lambda frame: frame.withColumn("quality", F.when(_has_word(text_col), 1.0).otherwise(0.0))
+        return lambda frame: frame.withColumn(score_col, F.when(_has_word(text_col), 1.0).otherwise(0.0))
     codes = np.array([row["votes"] for row in combinations])
     counts = np.array([row["count"] for row in combinations], float)
     votes = codes[:, None] // 3 ** np.arange(len(RULES)) % 3
@@ -152,7 +152,7 @@ def train_quality_classifier(docs: DataFrame, training_rows: int = TRAINING_ROWS
         looked = frame.select(F.struct(*frame.columns).alias("row"), _look(F.col(text_col)).alias("look"))
         scored = model.transform(looked.select("row", "look.votes", "look.signals"))
         clean = F.when(F.col("votes").isNull(), 0.0).otherwise(vector_to_array("probability")[1])
-        return scored.select("row.*", clean.alias("quality"))
+        return scored.select("row.*", clean.alias(score_col))
 
     return score
 
