@@ -7,30 +7,36 @@ All but the last return the columns they were given.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfdocs.llm import decontamination, mixing, quality_classifier, simhash, token_files
-from shelfdocs.llm.tables import materialise, read_table
+from shelfdocs.llm.tables import materialise, read_table, unused
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    score = quality_classifier.train_quality_classifier(docs)
-    return score(docs).where("quality >= 0.5").select(*docs.columns)
+    """Documents that are more likely clean than junk."""
+    quality = unused(docs, "quality")
+    score = quality_classifier.train_quality_classifier(docs, score_col=quality)
+    return score(docs).where(F.col(quality) >= 0.5).select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """One document of each group of near duplicates."""
     return simhash.keep_one_of_each(docs, simhash.near_duplicates(docs))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents without passages of the benchmark."""
     return decontamination.remove_contaminated(docs, read_table(spark, tables_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Documents as often as their source's target weight asks."""
     return mixing.take_copies(docs, mixing.mix_sources(docs))
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
+    """Token ids of the documents, written to files; returns where each document lies."""
     return token_files.tokenise_and_verify(docs)
 
 
