@@ -23,14 +23,10 @@ def seeds(ids: np.ndarray, length: int, window: int) -> tuple[np.ndarray, np.nda
     hashes = window_hashes(ids, length)
     if len(hashes) < window:
         return np.empty(0, np.int64), np.empty(0, np.int32)
-    # In a run of one repeated word all hashes tie; one in every window is enough.
-    same = np.r_[False, hashes[1:] == hashes[:-1]]
-    order = np.arange(len(hashes))
-    in_run = order - np.maximum.accumulate(np.where(same, 0, order))
-    ranked = np.where(same & (in_run % window != 0), np.uint64(2**64 - 1), hashes)
-    smallest = [np.lib.stride_tricks.sliding_window_view(ranked[at:at + (1 << 16) + window - 1], window).argmin(1) + at
-                + np.arange(min(1 << 16, len(ranked) - window + 1 - at))
-                for at in range(0, len(ranked) - window + 1, 1 << 16)]
+    # The first of equal hashes: the choice depends on the window alone, so equal windows hold equal seeds.
+    smallest = [np.lib.stride_tricks.sliding_window_view(hashes[at:at + (1 << 16) + window - 1], window).argmin(1) + at
+                + np.arange(min(1 << 16, len(hashes) - window + 1 - at))
+                for at in range(0, len(hashes) - window + 1, 1 << 16)]
     places = np.unique(np.concatenate(smallest))
     return hashes[places].view(np.int64), places.astype(np.int32)
 
@@ -53,13 +49,18 @@ def sketched(docs: DataFrame, length: int, window: int, id_col: str, text_col: s
 
 def shared_seeds(sketches: DataFrame) -> DataFrame:
     """Seeds that occur more than once: ``key, digest, place``, and the smallest and largest
-    digest that has the key. Pre-aggregated by key, so a very common one is no burden."""
+    digest that has the key. Rows of very common keys are not gathered by key."""
     every = sketches.select("digest", F.explode(F.arrays_zip("keys", "places")).alias("seed")).select(
         F.col("seed.keys").alias("key"), "digest", F.col("seed.places").alias("place"))
-    repeated = (every.groupBy("key").agg(F.min("digest").alias("least"), F.max("digest").alias("most"),
-                                         F.min("place").alias("early"), F.max("place").alias("late"))
-                .where("least <> most or early <> late").select("key", "least", "most"))
-    return every.join(repeated, "key")
+    repeated = materialise(
+        every.groupBy("key").agg(F.min("digest").alias("least"), F.max("digest").alias("most"), F.count("*").alias("n"),
+                                 F.min("place").alias("early"), F.max("place").alias("late"))
+        .where("least <> most or early <> late").select("key", "least", "most", "n"), "repeated-seeds")
+    # Fewer than 1,000 keys can each have over a thousandth of all rows.
+    common = F.col("n") > (repeated.agg(F.sum("n")).first()[0] or 0) / 1000
+    most_common = F.broadcast(repeated.where(common).drop("n"))
+    others = every.join(most_common, "key", "left_anti").join(repeated.where(~common).drop("n"), "key")
+    return every.join(most_common, "key").union(others)
 
 
 def word_pieces(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
@@ -71,7 +72,7 @@ def word_pieces(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
     """
     by_text = wanted.groupBy("digest").agg(F.collect_list(F.struct("place", "before", "after")).alias("wanted"))
     texts = (on_workers(docs).select(F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
-             .join(by_text, "digest").dropDuplicates(["digest"]))
+             .dropDuplicates(["digest"]).join(by_text, "digest"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -1,11 +1,14 @@
-"""Repeated passages by suffixes with equal beginnings.
+"""Repeated passages by a sparse suffix array.
 
-In a sorted array of all suffixes of the texts, a passage of ``least`` words that occurs more than
-once is a group of neighbours that begin with the same ``least`` words. Such groups are found by
-a hash of these words, without sorting and without pairs, however many texts have a passage.
+A seed is a run of words chosen by content, at least one in any ``least`` consecutive words, and
+the same one in equal runs. Only suffixes of texts that begin with a seed found elsewhere
+are kept. They are sorted by range, so that each stands beside the one it agrees with
+longest, neighbours are compared, and their match is extended to both sides of the seed.
 
-Any run of ``least`` words holds a seed, and equal runs hold the same one. So only suffixes with
-a seed near their start that occurs elsewhere are looked at; no other can have an equal.
+Sorted by the words after the seed, a suffix's neighbour shows how far any match goes on to the
+right; sorted again by the words before it, how far to the left. Mostly one neighbour reaches
+both. Where none does, a third text may still share a passage in between, so
+the runs of ``least`` words around these seeds are compared by their hashes.
 """
 
 from __future__ import annotations
@@ -16,64 +19,100 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, functions as F
 
-from shelfdocs.llm.passages import shared_seeds, sketched, spans_of_documents
-from shelfdocs.llm.tables import materialise, on_workers
-from shelfdocs.llm.words import text_bytes, window_hashes, word_ids
+from shelfdocs.llm.passages import common_prefix, shared_seeds, sketched, spans_of_documents, word_pieces
+from shelfdocs.llm.tables import materialise
 
+#: A seed's place in a text, its hash, and the words before it (backwards) and after it.
+SUFFIX = pa.schema([("key", pa.int64()), ("digest", pa.int64()), ("place", pa.int32()),
+                    ("before", pa.binary()), ("after", pa.binary())])
 
-def _beginnings(least: int, length: int):
-    """Hash of the first ``least`` words of each suffix that holds one of the given seeds in them."""
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for digest, text, places in zip(*(batch.column(c) for c in ("digest", "text", "places"))):
-                hashes = window_hashes(word_ids(text_bytes(text.as_py()).split()), least)
-                seeds = places.values.to_numpy()
-                # How many seeds begin to count, and cease to, at each word.
-                steps = np.zeros(len(hashes) + least, np.int64)
-                np.add.at(steps, np.maximum(seeds - (least - length), 0), 1)
-                np.add.at(steps, seeds + 1, -1)
-                at = np.flatnonzero(np.cumsum(steps)[:len(hashes)])
-                yield pa.record_batch({"start_words": pa.array(hashes[at].view(np.int64)),
-                                       "digest": pa.array(np.full(len(at), digest.as_py(), np.int64)),
-                                       "place": pa.array(at.astype(np.int32))})
-
-    return run
+def _with_next(most: int):
+    """Compare each suffix of a sorted partition with the next one that has the same seed.
 
+    Yields how many words they share on each side (``left`` and ``right``, at most ``most``), once
+    for either suffix. The partition's first and last suffix are also yielded themselves.
+    """
 
-def _spans(least: int):
-    """Join neighbouring places, sorted by text, to spans of words."""
+    def compared(rows: pa.Table) -> pa.RecordBatch:
+        key, digest, place = (rows[c].to_numpy() for c in ("key", "digest", "place"))
+        at = np.flatnonzero(key[1:] == key[:-1])
+        left, right = (common_prefix(rows[c].take(at).to_pylist(), rows[c].take(at + 1).to_pylist(), most)
+                       for c in ("before", "after"))
+        both = np.r_[at, at + 1]
+        return pa.record_batch({
+            "suffix": pa.nulls(len(both), pa.struct(SUFFIX)), "digest": pa.array(digest[both]),
+            "place": pa.array(place[both]), "left": pa.array(np.r_[left, left].astype(np.int32)),
+            "right": pa.array(np.r_[right, right].astype(np.int32))})
+
+    def border(row: pa.Table) -> pa.RecordBatch:
+        none = pa.nulls(1, pa.int32())
+        return pa.record_batch({"suffix": pa.array(row.to_pylist(), pa.struct(SUFFIX)), "digest": none.cast(pa.int64()),
+                                "place": none, "left": none, "right": none})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
         for batch in batches:
-            digest, place = batch.column("digest").to_numpy(), batch.column("place").to_numpy()
-            if not len(place):
+            if not batch.num_rows:
                 continue
-            first = np.flatnonzero(np.r_[True, (digest[1:] != digest[:-1]) | (place[1:] > place[:-1] + 1)])
-            last = np.r_[first[1:], len(place)] - 1
-            yield pa.record_batch({"digest": pa.array(digest[first]), "start": pa.array(place[first]),
-                                   "end": pa.array(place[last] + np.int32(least))})
+            rows = pa.Table.from_batches([batch]).select(SUFFIX.names).cast(SUFFIX)
+            if last is None:
+                yield border(rows.slice(0, 1))
+            else:
+                rows = pa.concat_tables([last, rows])
+            yield compared(rows)
+            last = rows.slice(rows.num_rows - 1)
+        if last is not None:
+            yield border(last)
 
     return run
 
 
+def _neighbours(suffixes: DataFrame, order: list[str], most: int) -> DataFrame:
+    """What each suffix shares with its neighbours in an order, ``digest, place, left, right``."""
+    schema = ("suffix struct<key:long,digest:long,place:int,before:binary,after:binary>, "
+              "digest long, place int, left int, right int")
+    found = materialise(suffixes.repartitionByRange(*order).sortWithinPartitions(*order)
+                        .mapInArrow(_with_next(most), schema), "suffix-neighbours")
+    # Neighbours in different partitions: two suffixes for each partition, compared in one task.
+    borders = found.where("suffix is not null").select("suffix.*").coalesce(1).sortWithinPartitions(*order)
+    return found.union(borders.mapInArrow(_with_next(most), schema)).where("suffix is null").drop("suffix")
+
+
 def repeated_passages(docs: DataFrame, least: int = 50, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Passages of at least ``least`` words that occur word for word more than once.
 
     Returns ``doc_id, first_word, n_words`` for each; overlapping ones are joined. Repeats within
-    one document count. Null, empty and shorter texts have none. A repeated row is a copy of its
-    document. An empty table gives an empty result.
+    one document count. Null, empty and shorter texts have none; very long ones are searched
+    whole. A repeated row is a copy of its document. Other columns are not looked at, whatever
+    their names. An empty table gives an empty result.
     """
     length = least // 2
-    sketches = sketched(docs, length, least - length + 1, id_col, text_col)
-    wanted = (shared_seeds(sketches).select("digest", "place").groupBy("digest")
-              .agg(F.collect_set("place").alias("places")))
-    texts = (on_workers(docs).select(F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
-             .join(wanted, "digest").dropDuplicates(["digest"]).select("digest", "text", "places"))
-    suffixes = materialise(texts.mapInArrow(_beginnings(least, length), "start_words long, digest long, place int"),
-                           "suffixes")
-    repeated = suffixes.groupBy("start_words").agg(F.count("*").alias("n")).where("n > 1").select("start_words")
-    places = (suffixes.join(repeated, "start_words").select("digest", "place")
-              .repartition("digest").sortWithinPartitions("digest", "place"))
-    spans = materialise(places.mapInArrow(_spans(least), "digest long, start int, end int"), "repeated-spans")
-    return spans_of_documents(sketches, spans, least)
+    beside = least - length
+    sketches = sketched(docs, length, beside + 1, id_col, text_col)
+    places = shared_seeds(sketches).select("digest", "place", F.lit(beside).alias("before"),
+                                           F.lit(least).alias("after")).distinct()
+    suffixes = materialise(word_pieces(docs, places, text_col).select(
+        F.xxhash64(F.substring("right", 1, 4 * length)).alias("key"), "digest", "place",
+        F.col("left").alias("before"), F.substring("right", 4 * length + 1, 4 * beside).alias("after")), "suffixes")
+    matches = materialise(
+        _neighbours(suffixes, ["key", "after", "before", "digest", "place"], beside)
+        .union(_neighbours(suffixes, ["key", "before", "after", "digest", "place"], beside)).distinct(), "suffix-matches")
+    spans = matches.where(F.col("left") + F.col("right") >= beside).select(
+        "digest", (F.col("place") - F.col("left")).alias("start"),
+        (F.col("place") + length + F.col("right")).alias("end"))
+
+    reach = matches.groupBy("digest", "place").agg(
+        F.max("left").alias("left"), F.max("right").alias("right"),
+        F.max(F.col("left") + F.col("right")).alias("found")).where(F.col("left") + F.col("right") >= beside)
+    reach = materialise(suffixes.join(reach, ["digest", "place"]), "suffix-reach")
+    unsettled = reach.where(F.col("found") < F.col("left") + F.col("right")).select("key").distinct()
+    runs = reach.join(unsettled, "key", "left_semi").select(
+        "key", "digest", "place", "before", "after",
+        F.explode(F.sequence(beside - F.col("right"), F.col("left"))).alias("back")).select(
+        F.xxhash64("key", "back", F.expr("substring(before, 1, 4 * back)"),
+                   F.expr(f"substring(after, 1, 4 * ({beside} - back))")).alias("run"),
+        "digest", (F.col("place") - F.col("back")).alias("start"))
+    repeated = runs.groupBy("run").agg(F.count("*").alias("n")).where("n > 1").select("run")
+    between = runs.join(repeated, "run").select("digest", "start", (F.col("start") + least).alias("end"))
+    return spans_of_documents(sketches, materialise(spans.union(between).distinct(), "repeated-spans"), least)
