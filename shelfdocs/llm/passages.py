@@ -94,18 +94,23 @@ def word_pieces(docs: DataFrame, wanted: DataFrame, text_col: str) -> DataFrame:
         cut, "digest long, place int, before int, after int, left binary, right binary")
 
 
+def joined_spans(spans: DataFrame) -> DataFrame:
+    """Join overlapping spans of each text (``digest, start, end``)."""
+    order = Window.partitionBy("digest").orderBy("start", "end")
+    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    return (spans.distinct().withColumn("new", F.coalesce((F.col("start") > reach).cast("int"), F.lit(1)))
+            .withColumn("passage", F.sum("new").over(order)).groupBy("digest", "passage")
+            .agg(F.min("start").alias("start"), F.max("end").alias("end")).drop("passage"))
+
+
 def spans_of_documents(sketches: DataFrame, spans: DataFrame, least: int) -> DataFrame:
     """Join overlapping spans (digest, start, end) and give them to each document with the text.
 
     A text that several documents have is a repeated passage as a whole. Returns ``doc_id,
     first_word, n_words``, a row for each passage of at least ``least`` words.
     """
-    order = Window.partitionBy("digest").orderBy("start", "end")
-    reach = F.max("end").over(order.rowsBetween(Window.unboundedPreceding, -1))
-    joined = (spans.distinct().withColumn("new", F.coalesce((F.col("start") > reach).cast("int"), F.lit(1)))
-              .withColumn("passage", F.sum("new").over(order)).groupBy("digest", "passage")
-              .agg(F.min("start").alias("first_word"), (F.max("end") - F.min("start")).alias("n_words"))
-              .select("digest", "first_word", "n_words"))
+    joined = joined_spans(spans).select("digest", F.col("start").alias("first_word"),
+                                        (F.col("end") - F.col("start")).alias("n_words"))
     texts = sketches.groupBy("digest").agg(F.count("*").alias("copies"), F.max("n_words").alias("length"))
     whole = texts.where("copies > 1").select("digest", F.lit(0).alias("first_word"), F.col("length").alias("n_words"))
     parts = joined.join(texts.where("copies > 1"), "digest", "left_anti")
