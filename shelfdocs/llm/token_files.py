@@ -94,7 +94,8 @@ def open_folder(uri: str) -> tuple[fs.FileSystem, str]:
     local = re.match(r"(?:file:/*)?(?=/)|file:/+", uri)
     if local:
         return fs.LocalFileSystem(use_mmap=True), "/" + uri[local.end():].lstrip("/")
-    return fs.FileSystem.from_uri(uri)
+    # Spark's names for this scheme; Arrow knows the plain one.
+    return fs.FileSystem.from_uri(re.sub(r"^s3[an]://", "s3://", uri))
 
 
 def _batch(ids: np.ndarray, length: int) -> pa.RecordBatch:

@@ -120,9 +120,10 @@ def _stems_of(text: Column) -> Column:
         rows = []
         for text in texts:
             words = text.lower().split() if text else []
-            windows = window_hashes(word_ids([w.encode("utf-8", "surrogatepass") for w in words]), 5)
+            ids = word_ids([w.encode("utf-8", "surrogatepass") for w in words])
+            windows = window_hashes(ids, min(5, len(ids)) or 1)
             found = {stem for word in set(words) for stem in stems(plain_word(word)[0])}
-            rows.append((int(windows.min().view(np.int64)) if len(windows) else hash(len(words)), sorted(found)))
+            rows.append((int(windows.min().view(np.int64)) if len(windows) else 0, sorted(found)))
         return pd.DataFrame(rows, columns=["sketch", "stems"])
 
     return of(text)

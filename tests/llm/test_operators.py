@@ -182,6 +182,20 @@ def test_learned_judges_on_held_out_rows(spark, sf_mid):
     assert scored.select(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.9
 
 
+def test_lexicon_learns_from_short_texts(spark):
+    """Texts of two made-up words; the toxic ones hold one of three made-up insults."""
+    insults = ["zorgblat", "quimfer", "drubnok"]
+    rows = [(f"{insults[k % 3] if k % 2 else f'plain{k % 7}'} word{k}", k % 2) for k in range(600)]
+    lexicon = toxicity.learn_lexicon(on_workers(spark.createDataFrame(rows, "text string, toxic int")))
+    assert all(any(word.startswith(stem) for stem in lexicon) for word in insults)
+    assert not any(stem.startswith("plain") for stem in lexicon)
+
+
+def test_folders_in_the_schemes_that_spark_uses():
+    where, path = token_files.open_folder("s3a://bucket/tokens?region=us-east-1")
+    assert (where.type_name, path) == ("s3", "bucket/tokens")
+
+
 def test_odd_rows_and_empty_tables(spark, docs):
     empty = spark.createDataFrame([], SCHEMA)
     labels = spark.createDataFrame([(1, None, None), (None, 0, 1), (2, 1, 0)], "doc_id long, quality int, toxic int")
