@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from shelfdocs.functions.payload import strip_hash
 from shelfdocs.operators import metrics, search
 from shelfdocs.operators.permissions import Access
-from shelfdocs.operators.skew import broadcast_if_small
 
 
 def document_stores(tables: dict[str, DataFrame]) -> DataFrame:
@@ -34,11 +33,7 @@ def store_briefing(tables: dict[str, DataFrame], chunk_index: search.SearchIndex
             .withColumn("store_number", strip_hash(F.col("filter_store"))))
     measures = metrics.related_metrics(tables["inspection_findings"], tables["maintenance_orders"],
                                        tables["incident_reports"], tables["planogram_findings"])
-    store_docs = document_stores(tables)
-    allowed = (store_docs.join(broadcast_if_small(reqs.select("request_id", "store_number"),
-                                                  search.MAX_BROADCAST_REQUEST_ROWS), "store_number")
-               .select("request_id", "file_id"))
-    hits = search.acl_chunk_search(chunk_index, access, reqs, allowed=allowed)
+    hits = search.acl_chunk_search(chunk_index, access, reqs, stores=document_stores(tables))
     passages = (hits.groupBy("request_id")
                 .agg(F.array_sort(F.collect_list(F.struct("rank", "row_id", "full_name", "chunk", "score")))
                      .alias("passages")))
