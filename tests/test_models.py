@@ -24,6 +24,23 @@ def test_trained_classifier_agrees_with_title_rule(spark, sf_mid):
     assert len(predicted) == len(pending) and sum(agree) / len(agree) >= 0.9
 
 
+def test_classifier_weighs_only_words_that_vary(spark):
+    """Made-up documents with three words, two of which tell the types apart."""
+    rows = [("store door", "MAINTENANCE"), ("store fall", "INCIDENT")] * 3
+    model = classify.train_classifier(spark.createDataFrame(rows, "text string, doc_type string"))
+    # Each word counts in the body and, marked, in the title; "store" is everywhere.
+    assert model.stages[-2].numFeatures == 4
+    docs = spark.createDataFrame([("a", "store door"), ("b", "fall"), ("c", None)], "file_id string, text string")
+    assert dict(classify.classify_with_model(docs, model).collect()) == {"a": "MAINTENANCE", "b": "INCIDENT", "c": "UNKNOWN"}
+
+
+def test_classifier_learns_from_equal_documents(spark):
+    rows = [("store", "INCIDENT")] * 3
+    model = classify.train_classifier(spark.createDataFrame(rows, "text string, doc_type string"))
+    docs = spark.createDataFrame([("a", "door")], "file_id string, text string")
+    assert classify.classify_with_model(docs, model).first()["doc_type"] == "INCIDENT"
+
+
 def _docs(spark, rows):
     return spark.createDataFrame([(k, f"{k}.pdf", f"{k}_{k}.pdf", doc_type, text) for k, doc_type, text in rows], DOCS)
 
