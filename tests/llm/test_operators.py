@@ -2,6 +2,7 @@
 
 import os
 import random
+import time
 import zlib
 
 import pytest
@@ -170,6 +171,29 @@ def test_licence_headers_as_published(spark):
     assert len(found) == 12 and all(r.licences == [r.doc_id] for r in found), found
 
 
+def test_licence_sentences_with_marks_around_their_first_words(spark):
+    rows = [("** \"Licensed\" -- (under) the MIT license **", ["mit-notice-licensed"]), ("\u2014" * 9000, []),
+            ("Licensed underneath the MIT license", []), ("x\x01The MIT License\x01x. The, MIT\nLicense", ["mit-title"] * 2)]
+    found = license_scan.scan_licences(spark.createDataFrame(rows, "text string, ids array<string>"), id_col="ids").collect()
+    assert all(r.sentences == sorted(set(r.doc_id)) for r in found), found
+
+
+def test_licence_scan_costs_little_more_than_cutting_sentences(spark):
+    """Made-up prose without licences: its sentences need not be normalised."""
+    docs = spark.range(0, 400, 1, 4).select(F.col("id").alias("doc_id"), F.lit(
+        "".join(_text(k, 12) + (".\n" if k % 3 else ", as is. ") for k in range(800))).alias("text")).localCheckpoint()
+    ends = (license_scan._SENTENCE_END, license_scan._PARAGRAPH_SENTENCE_END)
+    cut = docs.select(*(F.size(F.split(F.lower("text"), end)) for end in ends))
+
+    def seconds(table):
+        start = time.perf_counter()
+        table.write.format("noop").mode("overwrite").save()
+        return time.perf_counter() - start
+
+    scanned = license_scan.scan_licences(docs)
+    assert min(seconds(scanned) for _ in range(4)) < 3 * min(seconds(cut) for _ in range(4))
+
+
 def test_learned_judges_on_held_out_rows(spark, sf_mid):
     docs, labels = (spark.read.parquet(f"{sf_mid}/{t}.parquet") for t in ("documents", "labels"))
     score = quality_classifier.train_quality_classifier(docs)
