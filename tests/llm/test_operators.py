@@ -7,7 +7,7 @@ import zlib
 
 import pytest
 import xxhash
-from pyspark.sql import functions as F
+from pyspark.sql import Observation, functions as F
 
 from shelfdocs.llm import (decontamination, license_scan, mixing, quality_classifier, quality_rules, simhash,
                            token_files, toxicity)
@@ -206,6 +206,13 @@ def test_learned_judges_on_held_out_rows(spark, sf_mid):
     assert scored.select(F.avg((F.col("predicted") == F.col("toxic")).cast("int"))).first()[0] > 0.9
 
 
+def test_quality_scores_in_a_session_with_observed_metrics(spark, docs):
+    seen = Observation("rows")
+    spark.range(3).observe(seen, F.count("*").alias("n")).collect()
+    assert seen.get == {"n": 3}
+    assert quality_classifier.train_quality_classifier(docs)(docs).where("quality between 0 and 1").count() == docs.count()
+
+
 def test_lexicon_learns_from_short_texts(spark):
     """Texts of two made-up words; the toxic ones hold one of three made-up insults."""
     insults = ["zorgblat", "quimfer", "drubnok"]
